@@ -64,3 +64,35 @@ def unlabelled_suspects(tx: DataFrame, types: tuple[str, ...] = RISKY_TYPES) ->
     """Risky-type movements to a receiver whose balance stays zero, yet labelled legitimate."""
     rows = tx.where(F.col("type").isin(list(types)) & dest_unchanged() & (F.col("isFraud") == 0))
     return once(rows, "step", "type", "amount", "nameOrig", "nameDest").orderBy("txn_id")
+
+
+def balance_errors(tx: DataFrame) -> DataFrame:
+    """Per type, movements whose balances do not reconcile with the amount, and their fraud.
+
+    The sender should close at ``oldbalanceOrg - amount`` and the receiver at
+    ``oldbalanceDest + amount``. Merchants report no balances, so a receiver
+    with both balances zero is not counted as an error. Comparisons are exact
+    decimals; a movement with an unknown amount or balance is not counted.
+    """
+    rows = once(
+        tx, "type", "isFraud", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"
+    )
+    sender_off = F.col("oldbalanceOrg") - F.col("amount") != F.col("newbalanceOrig")
+    dest_reported = ~((F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") == 0))
+    receiver_off = dest_reported & (F.col("oldbalanceDest") + F.col("amount") != F.col("newbalanceDest"))
+    fraud = F.col("isFraud") == 1
+    agg = rows.groupBy("type").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(sender_off).alias("sender_errors"),
+        F.count_if(sender_off & fraud).alias("sender_error_frauds"),
+        F.count_if(receiver_off).alias("receiver_errors"),
+        F.count_if(receiver_off & fraud).alias("receiver_error_frauds"),
+        F.count_if(fraud).alias("frauds"),
+    )
+    return agg.select(
+        "type", "total_transactions", "sender_errors",
+        pct("sender_error_frauds", "sender_errors").alias("sender_error_fraud_pct"),
+        "receiver_errors",
+        pct("receiver_error_frauds", "receiver_errors").alias("receiver_error_fraud_pct"),
+        pct("frauds", "total_transactions").alias("fraud_rate_pct"),
+    ).orderBy(F.col("type").asc_nulls_last())

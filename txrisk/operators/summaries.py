@@ -195,3 +195,14 @@ def monitoring_coverage(tx: DataFrame, types: tuple[str, ...] = RISKY_TYPES) ->
         pct("other_types", "all_types").alias("unmonitored_types_pct"),
         pct("covered", "frauds").alias("fraud_covered_pct"),
     )
+
+
+def fraud_by_hour_of_day(tx: DataFrame) -> DataFrame:
+    """Fraud measures per hour of the day (0-23), folding the elapsed hours onto one day.
+
+    Step ``s`` covers the hour ``(s - 1) mod 24`` of its day; rows without a
+    step of at least 1 are left out.
+    """
+    rows = tx.where(F.col("step") >= 1)
+    out = segment_summary(rows, {"hour_of_day": F.pmod(F.col("step") - 1, F.lit(24)).cast("int")})
+    return out.orderBy("hour_of_day")

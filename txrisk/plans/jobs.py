@@ -132,6 +132,14 @@ def destination_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.destination_anomaly(_movements(spark, tables_dir))
 
 
+def balance_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.balance_errors(_movements(spark, tables_dir))
+
+
+def fraud_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.fraud_by_hour_of_day(_movements(spark, tables_dir))
+
+
 def unlabelled_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.unlabelled_suspects(_movements(spark, tables_dir))
 
