@@ -79,23 +79,73 @@ def label_conflicts(updates: DataFrame) -> DataFrame:
     ).orderBy("txn_id")
 
 
+_DECISION_ORDER = ("txn_id", "decided_at", "update_id")
+
+
 def label_history(tx: DataFrame, updates: DataFrame) -> DataFrame:
     """Each movement's label as versions, each valid from one decision to the next change.
 
     A decision starts a version when it is the movement's first or its label
     differs from the previous decision's; re-sent and agreeing decisions
     start none.
+
+    A movement may hold a large share of all decisions, so the decisions are
+    not grouped by ``txn_id``. They are range-partitioned on the full order
+    (``txn_id``, ``decided_at``, ``update_id``), which splits a hot movement
+    over many ranges, and each range finds its version starts by comparing
+    neighbouring rows. Only the edges of a range need the neighbouring
+    ranges: a one-row summary per range (its first and last decision and its
+    first change) settles whether a range's first row starts a version and
+    when the version still open at a range's end closes.
     """
-    known = updates.join(tx.select("txn_id"), "txn_id", "left_semi")
-    order = Window.partitionBy("txn_id").orderBy("decided_at", "update_id")
-    marked = known.withColumn("prev", F.lag("is_fraud").over(order))
-    starts = marked.where(F.col("prev").isNull() | (F.col("prev") != F.col("is_fraud")))
-    versions = Window.partitionBy("txn_id").orderBy("decided_at", "update_id")
-    out = starts.select(
+    ids = tx.select("txn_id").distinct()
+    known = updates.join(ids, "txn_id", "left_semi")
+    ranged = (
+        known.select(*_DECISION_ORDER, "is_fraud", "source")
+        .repartitionByRange(*_DECISION_ORDER)
+        .withColumn("part", F.spark_partition_id())
+    )
+    in_range = Window.partitionBy("part").orderBy(*_DECISION_ORDER)
+    marked = ranged.select(
+        "*",
+        F.lag("txn_id").over(in_range).alias("prev_txn"),
+        F.lag("is_fraud").over(in_range).alias("prev_label"),
+    )
+    # A range's first row ("head") is only a candidate: its predecessor lies
+    # in an earlier range.
+    marked = marked.withColumn("head", F.col("prev_txn").isNull()).withColumn(
+        "starts",
+        F.col("head")
+        | (F.col("prev_txn") != F.col("txn_id"))
+        | (F.col("prev_label") != F.col("is_fraud")),
+    )
+    starts = marked.where("starts")
+    next_start = Window.partitionBy("part").orderBy(*_DECISION_ORDER)
+    starts = starts.select(
+        "*",
+        F.lead("txn_id").over(next_start).alias("next_txn"),
+        F.lead("decided_at").over(next_start).alias("next_at"),
+    )
+    # Both the version rows and the range summary read the starts; the
+    # checkpoint fixes one set of ranges for both (two separate range
+    # shuffles could sample different bounds) and cuts the lineage.
+    starts = starts.checkpoint()
+    edges = _range_edges(starts)
+
+    # One summary row per range: the broadcast is bounded by the partition count.
+    joined = starts.join(F.broadcast(edges), "part")
+    valid_to = (
+        F.when(F.col("next_txn") == F.col("txn_id"), F.col("next_at"))
+        .when(
+            F.col("next_txn").isNull() & (F.col("txn_id") == F.col("last_txn")),
+            F.col("open_until"),
+        )
+    )
+    out = joined.where(~F.col("head") | F.col("head_starts")).select(
         "txn_id",
         "is_fraud",
         F.col("decided_at").alias("valid_from"),
-        F.lead("decided_at").over(versions).alias("valid_to"),
+        valid_to.alias("valid_to"),
         "update_id",
         "source",
     )
@@ -104,6 +154,56 @@ def label_history(tx: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _range_edges(starts: DataFrame) -> DataFrame:
+    """Per range of decisions: whether its head starts a version, and when its open version ends.
+
+    ``starts`` holds each range's head and version starts. A range's last
+    decision has the movement and label of its last start, since a new
+    movement always starts a version.
+
+    ``open_until`` closes the version still open at the range's last row
+    (movement ``t``, label ``L``): the next range either starts another
+    movement (the version never closes), opens with a different label or
+    changes label inside (it closes there), or is all ``t`` with label ``L``
+    (the answer comes from the range after it). The window runs over one row
+    per range, never over the decisions.
+    """
+    order = F.struct(*_DECISION_ORDER, "is_fraud")
+    summary = starts.groupBy("part").agg(
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+        F.min(F.when(~F.col("head"), F.struct(*_DECISION_ORDER))).alias("change"),
+    )
+    seq = Window.orderBy("part")
+    summary = summary.withColumn("prev_last", F.lag("last").over(seq))
+    prev_txn = F.col("prev_last.txn_id")
+    prev_label = F.col("prev_last.is_fraud")
+    head_starts = (
+        F.col("prev_last").isNull()
+        | (prev_txn != F.col("first.txn_id"))
+        | (prev_label != F.col("first.is_fraud"))
+    )
+    never = F.struct(F.lit(None).cast("timestamp").alias("at"))
+    # How this range ends the version left open by the range before it; NULL
+    # when the version runs through the whole range.
+    closes = (
+        F.when(F.col("prev_last").isNull(), never)
+        .when(F.col("first.txn_id") != prev_txn, never)
+        .when(F.col("first.is_fraud") != prev_label, F.struct(F.col("first.decided_at").alias("at")))
+        .when(F.col("change.txn_id") == prev_txn, F.struct(F.col("change.decided_at").alias("at")))
+        .when(F.col("last.txn_id") == prev_txn, F.lit(None))
+        .otherwise(never)
+    )
+    summary = summary.withColumn("closes", closes)
+    later = Window.orderBy("part").rowsBetween(1, Window.unboundedFollowing)
+    return summary.select(
+        "part",
+        head_starts.alias("head_starts"),
+        F.col("last.txn_id").alias("last_txn"),
+        F.first("closes", ignorenulls=True).over(later).getField("at").alias("open_until"),
+    )
+
+
 def relabelled_overview(tx: DataFrame, updates: DataFrame) -> DataFrame:
     """The fraud baseline after the decisions are applied, next to the delivered one."""
     ledger = once(tx, "isFraud", "amount")
