@@ -157,6 +157,36 @@ def once(df: DataFrame, *cols: str | Column) -> DataFrame:
 
 
 def preview(tx: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` movements with the smallest ``txn_id``, all columns as stored."""
-    rows = once(tx, *[c for c in tx.columns if c != "txn_id"])
-    return rows.orderBy("txn_id").limit(n)
+    """The ``n`` movements with the smallest ``txn_id``, all columns as stored.
+
+    No shuffle of the ledger: each partition keeps its own ``n`` smallest
+    distinct ids (a movement among the ``n`` smallest overall is among the
+    ``n`` smallest of every partition holding it, however many copies sit
+    before it), the at most ``n`` per partition are reduced to the overall
+    ``n``, and only those movements are read back and de-duplicated.
+    """
+    if n < 1:
+        return tx.limit(0)
+    candidates = tx.select("txn_id").where(F.col("txn_id").isNotNull()).mapInPandas(
+        _smallest_distinct_ids(n), "txn_id long"
+    )
+    ids = candidates.distinct().orderBy("txn_id").limit(n)
+    # At most n ids are broadcast.
+    rows = tx.join(F.broadcast(ids), "txn_id", "left_semi")
+    return once(rows, *[c for c in tx.columns if c != "txn_id"]).orderBy("txn_id")
+
+
+def _smallest_distinct_ids(n: int):
+    """Per partition: its ``n`` smallest distinct ``txn_id`` values, folded batch by batch."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        best = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            ids = batch["txn_id"].to_numpy(dtype=np.int64)
+            best = np.unique(np.concatenate([best, ids]))[:n]
+        yield pd.DataFrame({"txn_id": best})
+
+    return run
