@@ -12,6 +12,7 @@ ORDERED = {
     "fraud_by_type", "fraud_by_hour", "fraud_by_amount_band", "fraud_by_period", "confusion_matrix",
     "risk_tier_summary", "watchlist", "top_fraud_senders", "top_fraud_receivers", "tier_capture",
     "threshold_sweep", "signal_lift", "score_distribution", "fraud_trend", "preview_ledger",
+    "account_first_fraud_lag",
 }
 DATASETS = ["sf0.01", "odd"]
 

@@ -173,3 +173,26 @@ def watchlist_sender_history(tx: DataFrame, min_score: int = 4, k: int = 50) ->
         F.col(SENDER).alias("sender_account"),
         "movements", "total_sent", "first_step", "last_step", "distinct_receivers", "listed", "known_frauds",
     ).orderBy("sender_account")
+
+
+def first_fraud_lag(tx: DataFrame) -> DataFrame:
+    """Per sender of fraud: hours from its first movement to its first fraud.
+
+    A long lag means the account behaved normally before it turned (or was
+    taken over), so it could have been watched earlier; a zero lag means it
+    sent fraud from its first hour. One grouped aggregate over all the
+    sender's movements, so a hot sender is combined map-side.
+    """
+    rows = once(tx, SENDER, "step", "isFraud")
+    fraud = F.col("isFraud") == 1
+    agg = rows.groupBy(F.col(SENDER).alias("sender_account")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.count_if(fraud).alias("fraud_transactions"),
+        F.min("step").alias("first_seen_hour"),
+        F.min(F.when(fraud, F.col("step"))).alias("first_fraud_hour"),
+    )
+    return (
+        agg.where(F.col("fraud_transactions") > 0)
+        .withColumn("hours_to_first_fraud", F.col("first_fraud_hour") - F.col("first_seen_hour"))
+        .orderBy(F.col("hours_to_first_fraud").desc_nulls_last(), F.col("sender_account").asc_nulls_last())
+    )

@@ -104,6 +104,10 @@ def top_fraud_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.top_fraud_senders(_movements(spark, tables_dir))
 
 
+def account_first_fraud_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.first_fraud_lag(_movements(spark, tables_dir))
+
+
 def top_fraud_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.top_fraud_receivers(_movements(spark, tables_dir))
 
