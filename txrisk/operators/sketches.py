@@ -19,14 +19,21 @@ def approx_distinct_accounts(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per type as stored: exact movement count and estimated distinct senders and receivers.
 
     ``rsd`` is the relative standard deviation of the estimates. Copies share
-    their account names, so removing them changes only the movement count.
+    their account names, so the sketches read every row as delivered (their
+    buffers are combined map-side, no account name is shuffled) and only the
+    movement count removes copies, over (``txn_id``, ``type``) alone. The two
+    aggregates hold one row per type each.
     """
-    rows = once(tx, "type", "nameOrig", "nameDest")
-    agg = rows.groupBy("type").agg(
-        F.count(F.lit(1)).alias("transactions"),
+    sketch = tx.groupBy("type").agg(
         F.approx_count_distinct("nameOrig", rsd).alias("senders"),
         F.approx_count_distinct("nameDest", rsd).alias("receivers"),
     )
+    counts = once(tx, "type").groupBy(F.col("type").alias("t")).agg(
+        F.count(F.lit(1)).alias("transactions")
+    )
+    agg = counts.join(sketch, counts["t"].eqNullSafe(sketch["type"])).select(
+        "type", "transactions", "senders", "receivers"
+    )
     return agg.orderBy(F.col("type").asc_nulls_last())
 
 
