@@ -58,8 +58,12 @@ def apply_label_updates(tx: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def orphan_label_updates(tx: DataFrame, updates: DataFrame) -> DataFrame:
-    """Decisions naming a movement absent from the ledger, all columns as stored."""
-    known = tx.select("txn_id")
+    """Decisions naming a movement absent from the ledger, all columns as stored.
+
+    The ledger's ids are made distinct first (copies collapse map-side), so a
+    movement delivered many times does not land whole in one join partition.
+    """
+    known = tx.select("txn_id").distinct()
     return updates.join(known, "txn_id", "left_anti").select(
         "update_id", "txn_id", "is_fraud", "decided_at", "source", "analyst_note"
     ).orderBy("update_id")

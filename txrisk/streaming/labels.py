@@ -68,6 +68,7 @@ def merged_labels(spark: SparkSession, ledger: DataFrame, winners: str) -> DataF
 def unmatched_decisions(spark: SparkSession, ledger: DataFrame, decisions: str) -> DataFrame:
     """Logged decisions naming a movement absent from ``ledger``."""
     logged = spark.read.schema(LABEL_UPDATE_SCHEMA).parquet(decisions)
-    return logged.join(ledger.select("txn_id"), "txn_id", "left_anti").select(
+    known = ledger.select("txn_id").distinct()
+    return logged.join(known, "txn_id", "left_anti").select(
         "update_id", "txn_id", "is_fraud", "decided_at", "source", "analyst_note"
     )
