@@ -53,22 +53,25 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     ).checkpoint()
     for _ in range(max_rounds):
         offered = links.join(labels, links["src"] == labels["node"]).select(
-            links["dst"].alias("node"), labels["label"]
+            links["dst"].alias("node"), labels["label"], F.lit(None).cast("string").alias("own")
+        )
+        # Each node's previous label rides along as ``own``, so whether it
+        # moved is known without joining the new labels to the old ones.
+        kept = labels.select("node", "label", F.col("label").alias("own"))
+        spread = offered.union(kept).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("own")
         )
-        spread = offered.union(labels).groupBy("node").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         jumped = spread.join(parent, spread["label"] == parent["p_node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
+            "own",
         )
-        labels = jumped
-        if changed == 0:
+        jumped = jumped.select(
+            "node", "label", (F.col("label") != F.col("own")).alias("moved")
+        ).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
