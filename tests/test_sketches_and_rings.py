@@ -108,3 +108,20 @@ def test_weight_fit_shape(spark, data_root):
     ]
     assert all(0 <= r["fitted_points"] <= 2 for r in rows)
     assert max(r["fitted_points"] for r in rows) == 2
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    # Made-up account graph: a 300-account chain, edges listed in reverse (many
+    # rounds to converge), a 50-leaf star, and a lone pair.
+    from txrisk.operators.rings import component_labels
+
+    chain = [f"A{i:04d}" for i in range(300)]
+    edges = [(chain[i + 1], chain[i]) for i in range(299)]
+    edges += [("S000", f"S{i:03d}") for i in range(1, 51)]
+    edges += [("P2", "P1")]
+    df = spark.createDataFrame(edges[::-1], "src string, dst string").repartition(7)
+    got = {r["node"]: r["label"] for r in component_labels(df).collect()}
+    want = {a: "A0000" for a in chain}
+    want.update({f"S{i:03d}": "S000" for i in range(51)})
+    want.update({"P1": "P1", "P2": "P1"})
+    assert got == want
