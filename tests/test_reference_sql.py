@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck_rows, normal_rows, sort_key
+from duck_compare import duck_rows, normal_rows, sort_key
 from txrisk.plans import jobs
 from txrisk.reference_sql import reference_sql
 

@@ -1,8 +1,11 @@
 """Approximate answers within their bounds; fraud rings against a union-find."""
 
+import random
+
 import pytest
 
-from conftest import duck_rows
+from duck_compare import duck_rows
+from txrisk.operators.components import component_labels
 from txrisk.plans import jobs
 
 DATASETS = ["sf0.01", "odd"]
@@ -110,18 +113,23 @@ def test_weight_fit_shape(spark, data_root):
     assert max(r["fitted_points"] for r in rows) == 2
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    # Made-up account graph: a 300-account chain, edges listed in reverse (many
-    # rounds to converge), a 50-leaf star, and a lone pair.
-    from txrisk.operators.rings import component_labels
+def _shuffled_chain(prefix, size, seed):
+    names = [f"{prefix}{i:05d}" for i in range(size)]
+    random.Random(seed).shuffle(names)
+    return names
+
 
-    chain = [f"A{i:04d}" for i in range(300)]
-    edges = [(chain[i + 1], chain[i]) for i in range(299)]
-    edges += [("S000", f"S{i:03d}") for i in range(1, 51)]
-    edges += [("P2", "P1")]
+def test_components_of_long_chains_a_star_and_a_pair(spark):
+    # Made-up account graph: chains whose names lie in random order along them,
+    # one chain with the smallest name beside the largest, a star, a lone pair.
+    chains = [_shuffled_chain("A", 300, 1), _shuffled_chain("B", 5000, 2)]
+    ordered = [f"C{i:05d}" for i in range(200)]
+    chains.append(ordered[1:100] + [ordered[0], ordered[-1]] + ordered[100:-1])
+    edges = [pair for chain in chains for pair in zip(chain, chain[1:], strict=False)]
+    edges += [("S000", f"S{i:03d}") for i in range(1, 51)] + [("P2", "P1"), ("P1", "P1"), (None, "P1")]
     df = spark.createDataFrame(edges[::-1], "src string, dst string").repartition(7)
     got = {r["node"]: r["label"] for r in component_labels(df).collect()}
-    want = {a: "A0000" for a in chain}
+    want = {name: min(chain) for chain in chains for name in chain}
     want.update({f"S{i:03d}": "S000" for i in range(51)})
     want.update({"P1": "P1", "P2": "P1"})
     assert got == want

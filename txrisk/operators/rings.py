@@ -1,21 +1,8 @@
 """Fraud rings: accounts linked by confirmed fraud, as connected components.
 
-Spark has no built-in connected components for DataFrames, so the components
-are found by iterated minimum-label propagation with pointer jumping:
-
-1. every account starts labelled with its own name;
-2. each round, every account takes the smallest label among itself and its
-   neighbours (a join of the edge list with the labels, then a ``min``
-   aggregate), and then the label of its label (a second join), which halves
-   the remaining distance to the component's smallest name;
-3. rounds stop when no label changes.
-
-Each round is a few shuffles over the fraud graph only (fraud rows are a
-small share of the ledger). The labels are checkpointed every round into the
-session's checkpoint folder, so lineage stays short and a lost executor costs
-one round, not the whole job. A hub account that takes part in a large share
-of fraud is handled by the aggregates' map-side combine and by adaptive
-execution splitting skewed join partitions.
+The fraud graph holds only the fraud movements, a small share of the ledger;
+``operators.components`` finds its components in a number of rounds that
+follows the logarithm of a ring's length.
 """
 
 from __future__ import annotations
@@ -23,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.components import component_labels
 from txrisk.sources.tables import once
 
-MAX_ROUNDS = 64
-
 
 def fraud_edges(tx: DataFrame) -> DataFrame:
     """One row per fraud movement linking two different, known accounts."""
@@ -41,49 +27,14 @@ def fraud_edges(tx: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, label)`` with ``label`` the smallest node name of the node's component.
-
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored.
-    """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.distinct().checkpoint()
-    labels = links.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels, links["src"] == labels["node"]).select(
-            links["dst"].alias("node"), labels["label"], F.lit(None).cast("string").alias("own")
-        )
-        # Each node's previous label rides along as ``own``, so whether it
-        # moved is known without joining the new labels to the old ones.
-        kept = labels.select("node", "label", F.col("label").alias("own"))
-        spread = offered.union(kept).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("own")
-        )
-        parent = spread.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = spread.join(parent, spread["label"] == parent["p_node"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
-            "own",
-        )
-        jumped = jumped.select(
-            "node", "label", (F.col("label") != F.col("own")).alias("moved")
-        ).checkpoint()
-        labels = jumped.select("node", "label")
-        if jumped.where("moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
-def fraud_ring_components(tx: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def fraud_ring_components(tx: DataFrame) -> DataFrame:
     """Every account in a fraud ring of two or more accounts, with its ring's size and edges.
 
     ``component_id`` is the smallest account name in the ring (code-point
     order); ``component_edges`` counts the fraud movements inside it.
     """
     edges = fraud_edges(tx).checkpoint()
-    labels = component_labels(edges, max_rounds)
+    labels = component_labels(edges)
     sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size"))
     edge_counts = (
         edges.join(labels, edges["src"] == labels["node"])
@@ -96,4 +47,4 @@ def fraud_ring_components(tx: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         F.col("label").alias("component_id"),
         "component_size",
         F.coalesce(F.col("component_edges"), F.lit(0)).cast("long").alias("component_edges"),
-    ).orderBy("component_id", "account")
+    )
