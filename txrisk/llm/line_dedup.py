@@ -60,6 +60,10 @@ def _listed_slots(hashes: DataFrame) -> Column:
     return every.agg(F.transform(entries, lambda entry: entry["used"]).alias("slots")).checkpoint().scalar()
 
 
+def _has_words(line: Column) -> Column:
+    return F.trim(F.translate(line, BLANKS, " " * len(BLANKS))) != ""
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """``(position, line, line_hash)`` of every line; positions follow ``doc_id`` and the place in the text.
 
@@ -74,7 +78,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 def _tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     """``lines`` with ``tokens``: their distinct shingles, the rarest first. A line of fewer words is one shingle."""
-    hashed = lines.withColumn("words", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed = lines.where(_has_words(F.col("line"))).withColumn("words", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     keyed = hashed.withColumn(
         "words",
         F.transform(
@@ -91,7 +95,7 @@ def _tokens(lines: DataFrame, rarity: Column) -> DataFrame:
 
     last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
     tokens = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), last), shingle)))
-    return keyed.where(F.size("words") > 0).withColumn("tokens", tokens).drop("words")
+    return keyed.withColumn("tokens", tokens).drop("words")
 
 
 def _postings(lines: DataFrame) -> DataFrame:
@@ -99,7 +103,8 @@ def _postings(lines: DataFrame) -> DataFrame:
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - F.ceil(size * MIN_SIMILARITY - 1e-9).cast("int") + 1)
     classes = lines.groupBy("line_hash", size.alias("size"), prefix.alias("prefix")).agg(F.min("position").alias("first"))
-    return classes.select(F.posexplode("prefix").alias("place", "token"), "size", "line_hash", "first")
+    # A prefix is never empty. The inner explode would have Spark test that below, computing all tokens twice.
+    return classes.select(F.posexplode_outer("prefix").alias("place", "token"), "size", "line_hash", "first")
 
 
 def _may_be_alike(a: str, b: str) -> Column:
@@ -167,7 +172,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeats. Rows without ``doc_id`` have no order and are left alone, and rows
     that repeat a ``doc_id`` count as one document.
     """
-    lines = split_lines(docs).where(F.trim(F.translate("line", BLANKS, " " * len(BLANKS))) != "").drop("line")
+    lines = split_lines(docs).where(_has_words(F.col("line"))).drop("line")
     near = later_lines(docs).select("line_hash", F.lit(True).alias("near"))
     classes = lines.groupBy("line_hash").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     marked = classes.join(near, "line_hash", "left").where(F.col("near") | (F.col("first") < F.col("last")))
