@@ -73,17 +73,23 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.int32), np.bincount(place, weights=weights, minlength=len(used)).astype(np.float32)
 
 
-def telling_buckets(buckets: list[np.ndarray], labels: np.ndarray, min_texts: int, min_deviation: float) -> np.ndarray:
-    """Which buckets are found in the two classes at rates that differ by chance hardly ever."""
-    texts = [np.sum(labels == label) for label in (0, 1)]
-    found = [
-        np.bincount(np.concatenate([own for own, label in zip(buckets, labels, strict=True) if label == value]), minlength=BUCKETS)
-        for value in (0, 1)
-    ]
-    rate = (found[0] + found[1]) / len(labels)
-    spread = np.sqrt(rate * (1 - rate) * (1 / texts[0] + 1 / texts[1]))
-    deviation = np.abs(found[1] / texts[1] - found[0] / texts[0]) / np.maximum(spread, 1e-9)
-    return (found[0] + found[1] >= min_texts) & (deviation >= min_deviation)
+def telling_buckets(features: DataFrame, min_texts: int = 4, min_deviation: float = 6.5) -> np.ndarray:
+    """Buckets found in the two classes of ``features`` at rates that hardly ever differ so by chance.
+
+    The many n-grams that say nothing about the class would only add noise to an average.
+    """
+    texts = {row["toxic"]: row["count"] for row in features.groupBy("toxic").count().collect()}
+    clean, toxic = texts.get(0, 0), texts.get(1, 0)
+    if not clean or not toxic:
+        return np.empty(0, dtype=np.int64)
+    found = features.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")
+    )
+    rate = F.col("texts") / (clean + toxic)
+    spread = F.greatest(F.sqrt(rate * (1 - rate) * (1 / clean + 1 / toxic)), F.lit(1e-9))
+    deviation = F.abs(F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / clean) / spread
+    rows = found.where((F.col("texts") >= min_texts) & (deviation >= min_deviation)).select("bucket").collect()
+    return np.array(sorted(row["bucket"] for row in rows), dtype=np.int64)
 
 
 @dataclass
@@ -95,13 +101,12 @@ class ToxicityModel:
 
 
 def train(
+    telling: np.ndarray,
     buckets: list[np.ndarray],
     weights: list[np.ndarray],
     labels: np.ndarray,
     dimensions: int = 8,
     epochs: int = 20,
-    min_texts: int = 4,
-    min_deviation: float = 6.5,
     batch_size: int = 64,
     rate: float = 0.05,
     gain: float = 50.0,
@@ -109,16 +114,14 @@ def train(
 ) -> ToxicityModel:
     """Train embeddings and softmax jointly with Adam on texts given as ``text_features``.
 
+    The texts hold n-grams of the buckets ``telling`` alone; all others count for nothing.
+
     ``gain`` scales the averaged vector: a few telling words among hundreds
     move an average little.
     """
     random = np.random.default_rng(seed)
-    # The many n-grams that say nothing about the class would only add noise to the average.
-    telling = telling_buckets(buckets, labels, min_texts, min_deviation)
-    kept = [telling[own] for own in buckets]
-    buckets = [own[keep] for own, keep in zip(buckets, kept, strict=True)]
-    weights = [own[keep] for own, keep in zip(weights, kept, strict=True)]
-    embeddings = np.zeros((BUCKETS, dimensions), dtype=np.float32)
+    buckets = [np.searchsorted(telling, own) for own in buckets]
+    embeddings = np.zeros((len(telling), dimensions), dtype=np.float32)
     softmax = random.normal(0, 0.1, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     parameters = [embeddings, softmax, bias]
@@ -153,7 +156,9 @@ def train(
                 move = (means[k][rows] / (1 - 0.9**step)) / (np.sqrt(squares[k][rows] / (1 - 0.99**step)) + 1e-6)
                 parameters[k][rows] -= rate * move
     toward = softmax[:, 1] - softmax[:, 0]
-    return ToxicityModel((embeddings @ toward * gain).astype(np.float32), float(bias[1] - bias[0]))
+    gram_scores = np.zeros(BUCKETS, dtype=np.float32)
+    gram_scores[telling] = embeddings @ toward * gain
+    return ToxicityModel(gram_scores, float(bias[1] - bias[0]))
 
 
 class Scorer:
@@ -212,13 +217,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
 
     # The sample is bounded by its parameter, so it is sent to every executor.
     texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"]).select("doc_id", "text", "toxic")
-    rows = texts.mapInPandas(run, "doc_id long, toxic int, buckets array<int>, weights array<float>").toPandas()
-    rows = rows[rows["buckets"].map(len) > 0].sort_values("doc_id", kind="stable")
-    if rows["toxic"].nunique() < 2:
+    schema = "doc_id long, toxic int, buckets array<int>, weights array<float>"
+    features = texts.mapInPandas(run, schema).checkpoint()
+    telling = telling_buckets(features)
+    if not telling.size:
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), 0.0)
-    return train(
-        [np.asarray(x) for x in rows["buckets"]], [np.asarray(x) for x in rows["weights"]], rows["toxic"].to_numpy()
-    )
+
+    def narrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [np.isin(buckets, telling) for buckets in batch["buckets"]]
+            for name in ("buckets", "weights"):
+                batch[name] = [values[keep] for values, keep in zip(batch[name], kept, strict=True)]
+            yield batch
+
+    rows = features.mapInPandas(narrow, schema).toPandas().sort_values("doc_id", kind="stable")
+    return train(telling, list(rows["buckets"]), list(rows["weights"]), rows["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
