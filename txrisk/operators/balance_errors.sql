@@ -1,9 +1,11 @@
 -- Per type, movements whose balances do not reconcile with the amount, and their fraud.
-WITH ledger AS (SELECT DISTINCT * FROM movements),
+WITH ledger AS (
+  SELECT *, CASE WHEN type = 'CASH_IN' THEN -amount ELSE amount END AS paid FROM (SELECT DISTINCT * FROM movements)
+),
 f AS (
   SELECT type, isFraud = 1 AS fraud,
-         oldbalanceOrg - amount <> newbalanceOrig AS s_off,
-         NOT (oldbalanceDest = 0 AND newbalanceDest = 0) AND oldbalanceDest + amount <> newbalanceDest AS r_off
+         oldbalanceOrg - paid <> newbalanceOrig AS s_off,
+         NOT (oldbalanceDest = 0 AND newbalanceDest = 0) AND oldbalanceDest + paid <> newbalanceDest AS r_off
   FROM ledger
 ),
 agg AS (

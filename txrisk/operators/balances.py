@@ -70,16 +70,17 @@ def balance_errors(tx: DataFrame) -> DataFrame:
     """Per type, movements whose balances do not reconcile with the amount, and their fraud.
 
     The sender should close at ``oldbalanceOrg - amount`` and the receiver at
-    ``oldbalanceDest + amount``. Merchants report no balances, so a receiver
+    ``oldbalanceDest + amount``; a CASH_IN moves both the other way. Merchants report no balances, so a receiver
     with both balances zero is not counted as an error. Comparisons are exact
     decimals; a movement with an unknown amount or balance is not counted.
     """
     rows = once(
         tx, "type", "isFraud", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"
     )
-    sender_off = F.col("oldbalanceOrg") - F.col("amount") != F.col("newbalanceOrig")
+    paid = F.when(F.col("type") == "CASH_IN", -F.col("amount")).otherwise(F.col("amount"))
+    sender_off = F.col("oldbalanceOrg") - paid != F.col("newbalanceOrig")
     dest_reported = ~((F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") == 0))
-    receiver_off = dest_reported & (F.col("oldbalanceDest") + F.col("amount") != F.col("newbalanceDest"))
+    receiver_off = dest_reported & (F.col("oldbalanceDest") + paid != F.col("newbalanceDest"))
     fraud = F.col("isFraud") == 1
     agg = rows.groupBy("type").agg(
         F.count(F.lit(1)).alias("total_transactions"),

@@ -58,13 +58,18 @@ def judged_lines(feed: DataFrame) -> DataFrame:
         money_ok = money_ok & v.rlike(PLAIN_DECIMAL) & v.try_cast(MONEY).isNotNull()
     names_ok = (F.length(_field(idx["nameOrig"])) > 0) & (F.length(_field(idx["nameDest"])) > 0)
     labels_ok = _field(idx["isFraud"]).isin("0", "1") & _field(idx["isFlaggedFraud"]).isin("0", "1")
+
+    def fails(check: Column) -> Column:
+        # A check without an answer, such as a step too large for an integer, is not passed.
+        return ~F.coalesce(check, F.lit(False))
+
     reason = (
         F.when(F.size("fields") != len(FEED_FIELDS), F.lit("field_count"))
-        .when(~step_ok, F.lit("bad_step"))
-        .when(~type_ok, F.lit("bad_type"))
-        .when(~money_ok, F.lit("bad_number"))
-        .when(~names_ok, F.lit("bad_name"))
-        .when(~labels_ok, F.lit("bad_label"))
+        .when(fails(step_ok), F.lit("bad_step"))
+        .when(fails(type_ok), F.lit("bad_type"))
+        .when(fails(money_ok), F.lit("bad_number"))
+        .when(fails(names_ok), F.lit("bad_name"))
+        .when(fails(labels_ok), F.lit("bad_label"))
     )
     outcome = (
         F.when(F.col("clean") == "", F.lit(OUTCOME_BLANK))

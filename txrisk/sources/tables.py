@@ -119,16 +119,19 @@ def read_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_ledger(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Scan a ledger with the ledger types.
 
-    ``fmt`` is ``parquet``, ``csv`` (with a header row in ledger column order),
-    or ``table`` for a catalog table name. Columns are cast to the ledger
-    schema, so a source with looser types still yields the same types.
+    ``fmt`` is ``parquet``, ``csv`` (with a header row), or ``table`` for a
+    catalog table name. Columns are matched by name and cast to the ledger
+    schema. In a source without ``txn_id`` every row is a movement of its own,
+    and rows are numbered, so that movements that look alike are all counted.
     """
     if fmt == "table":
         df = spark.table(source)
     elif fmt == "csv":
-        df = spark.read.option("header", "true").schema(MOVEMENT_SCHEMA).csv(source)
+        df = spark.read.option("header", "true").csv(source)
     else:
-        df = spark.read.schema(MOVEMENT_SCHEMA).parquet(source)
+        df = spark.read.parquet(source)
+    if "txn_id" not in df.columns:
+        df = df.withColumn("txn_id", F.monotonically_increasing_id())
     return conform(df)
 
 
