@@ -31,11 +31,12 @@ LINE_SLOTS = 1 << 20
 #: A token is a number: 9 bits of rarity, rare first, above 54 bits of hash.
 HASH_BITS = 54
 HASH_MASK = (1 << HASH_BITS) - 1
-BLANKS = "\t\r\f\v "
+#: White space, the no-break space included.
+BLANK = r"\x20\x09-\x0D\xA0"
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(F.lower(text), BLANKS, " " * len(BLANKS)), " "), "")
+    return F.array_remove(F.split(F.lower(text), f"[{BLANK}]+"), "")
 
 
 def _slot(value: Column, slots: int) -> Column:
@@ -45,11 +46,13 @@ def _slot(value: Column, slots: int) -> Column:
 def word_rarity(docs: DataFrame) -> Column:
     """How often the words of each hash slot are used in all of ``docs``, on a logarithmic scale below 2^9.
 
-    The counts of the slots, a few thousand numbers whatever the corpus, become a constant of later queries.
+    The counts of the slots, a few thousand numbers whatever the corpus, become a constant of later queries:
+    an array with the rarity of each slot's words, in the place that it has in a token.
     """
-    words = docs.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     counts = dict(words.groupBy(_slot(F.xxhash64("word"), WORD_SLOTS)).count().collect())
-    return F.lit(np.array([round(8 * math.log2(counts.get(slot, 0) + 1)) for slot in range(WORD_SLOTS)], dtype=np.int32))
+    rarity = [round(8 * math.log2(counts.get(slot, 0) + 1)) << HASH_BITS for slot in range(WORD_SLOTS)]
+    return F.lit(np.array(rarity, dtype=np.int64))
 
 
 def _listed_slots(hashes: DataFrame) -> Column:
@@ -61,7 +64,7 @@ def _listed_slots(hashes: DataFrame) -> Column:
 
 
 def _has_words(line: Column) -> Column:
-    return F.trim(F.translate(line, BLANKS, " " * len(BLANKS))) != ""
+    return line.rlike(f"[^{BLANK}]")
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -82,19 +85,18 @@ def _tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     keyed = hashed.withColumn(
         "words",
         F.transform(
-            "words",
-            lambda word: F.shiftleft(F.element_at(rarity, _slot(word, WORD_SLOTS) + 1).cast("long"), HASH_BITS)
-            .bitwiseOR(word.bitwiseAND(F.lit(HASH_MASK))),
+            "words", lambda word: F.get(rarity, _slot(word, WORD_SLOTS)).bitwiseOR(word.bitwiseAND(F.lit(HASH_MASK)))
         ),
     )
-
-    def shingle(start: Column) -> Column:
-        words = [F.get("words", start + k) for k in range(SHINGLE_WORDS)]
-        rarest = F.least(*words).bitwiseAND(F.lit(~HASH_MASK))
-        return rarest.bitwiseOR(F.xxhash64(*words).bitwiseAND(F.lit(HASH_MASK)))
-
-    last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
-    tokens = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), last), shingle)))
+    # The rarest word is the smallest number.
+    shingles = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))),
+        lambda start: F.slice("words", start, SHINGLE_WORDS),
+    )
+    tokens = F.sort_array(F.array_distinct(F.transform(
+        shingles,
+        lambda words: F.array_min(words).bitwiseAND(F.lit(~HASH_MASK)).bitwiseOR(F.xxhash64(words).bitwiseAND(F.lit(HASH_MASK))),
+    )))
     return keyed.withColumn("tokens", tokens).drop("words")
 
 
