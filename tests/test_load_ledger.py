@@ -34,6 +34,15 @@ def test_ledger_without_ids_counts_every_row(spark, tmp_path, fmt):
     assert errors == {"TRANSFER": (0, 0), "CASH_IN": (1, 1)}
 
 
+def test_csv_keeps_texts_as_they_are(spark, tmp_path):
+    source = tmp_path / "ledger.csv"
+    # Made-up account names: quoted empty, missing, with blanks, and with a comma, a quote and a line break.
+    names = ['""', "", " C1 ", '"C,""1""\nC2"']
+    source.write_text("\n".join(["nameOrig,type,step,amount", *[f"{name},PAYMENT,{step},1.00" for step, name in enumerate(names)]]))
+    rows = load_ledger(spark, str(source), "csv").orderBy("step").collect()
+    assert [row["nameOrig"] for row in rows] == ["", None, " C1 ", 'C,"1"\nC2']
+
+
 def test_step_beyond_integer_is_rejected(spark):
     lines = [(LINES[0],), (LINES[0].replace("1,", "99999999999,", 1),)]
     feed = spark.createDataFrame(lines, "line string").select(

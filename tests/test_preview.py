@@ -37,9 +37,10 @@ def test_preview_matches_brute_force(spark, n):
     assert got == want
 
 
-def test_preview_leaves_the_ledger_unshuffled(spark):
-    tx = spark.createDataFrame(made_up_movements(), MOVEMENT_SCHEMA)
-    plan = preview(tx, 10)._jdf.queryExecution().executedPlan().toString()
+def test_preview_leaves_the_ledger_unshuffled_and_skips_larger_ids(spark, tmp_path):
+    spark.createDataFrame(made_up_movements(), MOVEMENT_SCHEMA).write.parquet(str(tmp_path / "ledger"))
+    plan = preview(spark.read.parquet(str(tmp_path / "ledger")), 10)._jdf.queryExecution().executedPlan().toString()
     # The only shuffles carry candidate ids or the few previewed movements.
     assert "MapInPandas" in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert any("txn_id" in line and "<= " in line.split("DataFilters:")[1].split("Format:")[0] for line in scans)

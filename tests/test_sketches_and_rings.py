@@ -5,8 +5,12 @@ import random
 import pytest
 
 from duck_compare import duck_rows
+from pyspark.sql import functions as F
+
 from txrisk.operators.components import component_labels
+from txrisk.operators import weights
 from txrisk.plans import jobs
+from txrisk.sources.tables import conform
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -113,6 +117,18 @@ def test_weight_fit_shape(spark, data_root):
     assert max(r["fitted_points"] for r in rows) == 2
 
 
+def test_signals_beside_one_that_all_frauds_fire_earn_points(spark):
+    # Made-up movements: all frauds are transfers, and most of them drain the sender.
+    kinds = [("TRANSFER", 0, 1, 90), ("TRANSFER", 50, 1, 10), ("TRANSFER", 0, 0, 100), ("TRANSFER", 50, 0, 900), ("PAYMENT", 50, 0, 5000)]
+    rows = [(kind, left, fraud) for kind, left, fraud, count in kinds for _ in range(count)]
+    ledger = conform(spark.createDataFrame(rows, "type string, newbalanceOrig int, isFraud int").select(
+        F.monotonically_increasing_id().alias("txn_id"), "*", F.lit(100).alias("oldbalanceOrg"), F.lit(50).alias("amount")
+    ))
+    fit = {row["signal"]: row for row in weights.signal_weight_fit(ledger).collect()}
+    assert fit["signal_type"]["fitted_points"] >= 1 and fit["signal_drained"]["fitted_points"] >= 1
+    assert fit["signal_type"]["weight"] < 10
+
+
 def _shuffled_chain(prefix, size, seed):
     names = [f"{prefix}{i:05d}" for i in range(size)]
     random.Random(seed).shuffle(names)

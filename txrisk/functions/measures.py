@@ -39,12 +39,6 @@ def pct(numerator: str | Column, denominator: str | Column) -> Column:
     return signed.cast("double") / F.lit(100.0)
 
 
-def ratio_pct(fraction: str | Column) -> Column:
-    """Round a [0, 1] fraction given as ``(numerator, denominator)`` struct."""
-    f = _col(fraction)
-    return pct(f.getField("n"), f.getField("d"))
-
-
 def round_money(value: str | Column) -> Column:
     """Round a decimal to cents, half away from zero, as DECIMAL(38,2)."""
     return F.round(_col(value), 2).cast(TOTAL)

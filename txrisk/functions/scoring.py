@@ -35,7 +35,8 @@ class Rule:
     ``types``), ``high_value`` (amount above ``threshold``), ``sender_drained``
     (sender opens above zero and closes at zero), ``dest_unchanged`` (amount
     positive, receiver balances both zero) or ``large_relative`` (sender opens
-    above zero and sends more than ``threshold`` times it).
+    above zero and sends more than ``threshold`` times it). A rule whose
+    threshold or types are missing never fires.
     """
 
     name: str
@@ -99,17 +100,16 @@ def rule_condition(rule: Rule) -> Column:
     """The boolean condition of a rule; NULL when its inputs are unknown."""
     amount = F.col("amount")
     if rule.name == "risky_type":
-        return F.col("type").isin(list(rule.types or RISKY_TYPES))
+        return F.col("type").isin(list(rule.types or ()))
     if rule.name == "high_value":
-        return amount > F.lit(rule.threshold if rule.threshold is not None else Decimal("200000"))
+        return amount > F.lit(rule.threshold)
     if rule.name == "sender_drained":
         return (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
     if rule.name == "dest_unchanged":
         return (F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") == 0) & (amount > 0)
     if rule.name == "large_relative":
-        ratio = rule.threshold if rule.threshold is not None else Decimal("0.8")
         # Multiply instead of dividing: exact in decimals and no zero divisor.
-        return (F.col("oldbalanceOrg") > 0) & (amount > F.col("oldbalanceOrg") * F.lit(ratio))
+        return (F.col("oldbalanceOrg") > 0) & (amount > F.col("oldbalanceOrg") * F.lit(rule.threshold))
     raise ValueError(f"unknown rule {rule.name!r}")
 
 
@@ -170,39 +170,15 @@ def recommended_action(score: Column, card: Scorecard = DEFAULT_CARD) -> Column:
     return expr.otherwise(fallback) if not card.tier_actions else expr
 
 
-def with_scores(tx: DataFrame, card: Scorecard = DEFAULT_CARD, signals: bool = True) -> DataFrame:
-    """Append the signals (optionally), ``risk_score``, ``risk_tier`` and ``recommended_action``."""
-    cols = dict(signal_columns(card)) if signals else {}
-    out = tx.withColumns(cols) if cols else tx
-    out = out.withColumn("risk_score", risk_score(card))
-    return out.withColumns(
-        {
-            "risk_tier": risk_tier(F.col("risk_score"), card),
-            "recommended_action": recommended_action(F.col("risk_score"), card),
-        }
-    )
-
-
-MAX_SETTING_ROWS = 1000
-
-
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_SETTING_ROWS} rows; it is a settings table")
-    return rows
-
-
 def scorecard_from_tables(rules: DataFrame, tiers: DataFrame) -> Scorecard:
     """Build a card from the ``risk_rules`` and ``risk_tiers`` settings tables.
 
-    Settings are a handful of rows (the size is checked), read once on the
-    driver and compiled into column expressions, so scoring stays a
+    Settings are a handful of rows that people write, read once on the driver and compiled into column expressions, so scoring stays a
     shuffle-free projection however large the ledger is. Only enabled rules
     count. Tier actions are taken exactly as stored.
     """
-    rule_rows = _bounded_rows(rules.where(F.col("enabled")), "risk_rules")
-    tier_rows = _bounded_rows(tiers, "risk_tiers")
+    rule_rows = rules.where(F.col("enabled")).collect()
+    tier_rows = tiers.collect()
     card_rules = tuple(
         Rule(
             name=r["rule_name"],

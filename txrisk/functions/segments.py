@@ -13,7 +13,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.scoring import _bounded_rows
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ OUTCOME_TN = "True Negative  — Correctly ignored"
 
 
 def bands_from_table(df: DataFrame) -> tuple[Band, ...]:
-    rows = _bounded_rows(df, "amount_bands")
+    rows = df.collect()
     return tuple(
         Band(r["band_no"], r["label"], r["lower_amount"], r["upper_amount"])
         for r in sorted(rows, key=lambda r: r["band_no"])
@@ -68,7 +67,7 @@ def bands_from_table(df: DataFrame) -> tuple[Band, ...]:
 
 
 def periods_from_table(df: DataFrame) -> tuple[Period, ...]:
-    rows = _bounded_rows(df, "hour_periods")
+    rows = df.collect()
     return tuple(
         Period(r["period_no"], r["label"], r["first_step"], r["last_step"])
         for r in sorted(rows, key=lambda r: r["period_no"])

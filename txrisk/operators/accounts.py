@@ -132,7 +132,7 @@ def account_exposure(tx: DataFrame) -> DataFrame:
         .when(F.col("sent_count") > 0, "sender")
         .otherwise("receiver")
         .alias("role"),
-    ).orderBy("account")
+    )
 
 
 def sender_bursts(tx: DataFrame, min_count: int = 5, types: tuple[str, ...] = RISKY_TYPES) -> DataFrame:

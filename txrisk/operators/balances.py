@@ -63,7 +63,7 @@ def destination_anomaly(tx: DataFrame, types: tuple[str, ...] = RISKY_TYPES) ->
 def unlabelled_suspects(tx: DataFrame, types: tuple[str, ...] = RISKY_TYPES) -> DataFrame:
     """Risky-type movements to a receiver whose balance stays zero, yet labelled legitimate."""
     rows = tx.where(F.col("type").isin(list(types)) & dest_unchanged() & (F.col("isFraud") == 0))
-    return once(rows, "step", "type", "amount", "nameOrig", "nameDest").orderBy("txn_id")
+    return once(rows, "step", "type", "amount", "nameOrig", "nameDest")
 
 
 def balance_errors(tx: DataFrame) -> DataFrame:

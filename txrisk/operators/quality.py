@@ -41,7 +41,7 @@ def movement_quarantine(tx: DataFrame) -> DataFrame:
     """Movements failing validation, once each, with the first rule they break."""
     rows = tx.where(rejection_reason().isNotNull())
     rows = once(rows, "type", "step", "amount", "nameDest")
-    return rows.select("txn_id", rejection_reason().alias("reason"), "type", "step", "amount").orderBy("txn_id")
+    return rows.select("txn_id", rejection_reason().alias("reason"), "type", "step", "amount")
 
 
 def duplicate_deliveries(tx: DataFrame) -> DataFrame:
@@ -55,4 +55,4 @@ def duplicate_deliveries(tx: DataFrame) -> DataFrame:
     )
     return agg.where(F.col("deliveries") >= 2).select(
         "txn_id", "deliveries", "loaded_at", "type", "amount", "step"
-    ).orderBy("txn_id")
+    )

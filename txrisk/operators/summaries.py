@@ -154,7 +154,7 @@ def fraud_trend(tx: DataFrame, width: int = 2) -> DataFrame:
 def review_threshold(tx: DataFrame, bands: tuple[Band, ...] = DEFAULT_BANDS) -> DataFrame:
     """The amount band with the highest fraud rate, with its lower edge.
 
-    A tie goes to the lower band. No row for an empty ledger.
+    A tie goes to the lower band; unknown labels add no fraud. No row for an empty ledger.
     """
     out = segment_summary(tx, {"band_no": amount_band_no(bands), "amount_band": amount_band(bands)})
     lower = None
@@ -162,9 +162,10 @@ def review_threshold(tx: DataFrame, bands: tuple[Band, ...] = DEFAULT_BANDS) ->
         cond = F.col("band_no") == band.band_no
         value = F.lit(band.lower_amount).cast(MONEY)
         lower = F.when(cond, value) if lower is None else lower.when(cond, value)
-    exact_rate = F.col("fraud_cases").cast("double") / F.col("total_transactions")
-    best = out.orderBy(exact_rate.desc_nulls_last(), F.col("band_no").asc()).limit(1)
-    return best.select("amount_band", lower.alias("lower_amount"), "fraud_rate_pct")
+    cases = F.coalesce(F.col("fraud_cases"), F.lit(0))
+    exact_rate = cases.cast("double") / F.col("total_transactions")
+    best = out.orderBy(exact_rate.desc(), F.col("band_no").asc()).limit(1)
+    return best.select("amount_band", lower.alias("lower_amount"), pct(cases, "total_transactions").alias("fraud_rate_pct"))
 
 
 def monitoring_coverage(tx: DataFrame, types: tuple[str, ...] = RISKY_TYPES) -> DataFrame:

@@ -26,7 +26,7 @@ from txrisk.operators import (
     summaries,
     weights,
 )
-from txrisk.plans import workspace
+from txrisk.plans import label_table, workspace
 from txrisk.sources import feed, labels, tables
 
 
@@ -338,12 +338,12 @@ def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the decisions; write the relabelled ledger and the orphan decisions."""
-    movements, updates = _movements(spark, tables_dir), _updates(spark, tables_dir)
-    run = workspace.new_run_dir(spark, "apply_label_updates")
-    workspace.write_parquet(labels.orphan_label_updates(movements, updates), f"{run}/orphans")
-    workspace.write_parquet(labels.apply_label_updates(movements, updates), f"{run}/ledger")
-    return spark.read.parquet(f"{run}/ledger")
+    """Store the ledger, merge the decisions into it, and set those for unknown movements aside."""
+    folder = workspace.new_run_dir(spark, "apply_label_updates")
+    table = "ledger.labelled_movements"
+    label_table.create_label_table(spark, _movements(spark, tables_dir), table, folder)
+    label_table.merge_decisions(spark, _updates(spark, tables_dir), table, folder)
+    return label_table.labelled_ledger(spark, table)
 
 
 def orphan_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def load_ledger_feed(feed: DataFrame) -> DataFrame:
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
-    return rejected_lines(judged_lines(feed)).orderBy("line_id")
+    return rejected_lines(judged_lines(feed))
 
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:

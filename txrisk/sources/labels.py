@@ -66,7 +66,7 @@ def orphan_label_updates(tx: DataFrame, updates: DataFrame) -> DataFrame:
     known = tx.select("txn_id").distinct()
     return updates.join(known, "txn_id", "left_anti").select(
         "update_id", "txn_id", "is_fraud", "decided_at", "source", "analyst_note"
-    ).orderBy("update_id")
+    )
 
 
 def label_conflicts(updates: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def label_conflicts(updates: DataFrame) -> DataFrame:
     return agg.where((F.col("fraud_votes") > 0) & (F.col("not_fraud_votes") > 0)).select(
         "txn_id", "decisions", "fraud_votes", "not_fraud_votes",
         F.col("w.is_fraud").alias("final_is_fraud"),
-    ).orderBy("txn_id")
+    )
 
 
 _DECISION_ORDER = ("txn_id", "decided_at", "update_id")
@@ -153,9 +153,7 @@ def label_history(tx: DataFrame, updates: DataFrame) -> DataFrame:
         "update_id",
         "source",
     )
-    return out.withColumn("is_current", F.col("valid_to").isNull()).orderBy(
-        "txn_id", "valid_from", "update_id"
-    )
+    return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def _range_edges(starts: DataFrame) -> DataFrame:

@@ -103,6 +103,10 @@ SCHEMAS = {
 }
 
 
+#: Text that no field holds, so that quoted empty text isn't taken for NULL.
+CSV_NULL = "\0"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -121,13 +125,14 @@ def load_ledger(spark: SparkSession, source: str, fmt: str = "parquet") -> DataF
 
     ``fmt`` is ``parquet``, ``csv`` (with a header row), or ``table`` for a
     catalog table name. Columns are matched by name and cast to the ledger
-    schema. In a source without ``txn_id`` every row is a movement of its own,
+    schema. In a CSV file an empty field is NULL and a quoted empty one is empty
+    text; quoted text may hold line breaks, so one task reads a whole file. In a source without ``txn_id`` every row is a movement of its own,
     and rows are numbered, so that movements that look alike are all counted.
     """
     if fmt == "table":
         df = spark.table(source)
     elif fmt == "csv":
-        df = spark.read.option("header", "true").csv(source)
+        df = spark.read.csv(source, header=True, multiLine=True, escape='"', nullValue=CSV_NULL)
     else:
         df = spark.read.parquet(source)
     if "txn_id" not in df.columns:
@@ -146,6 +151,11 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def loaded_day() -> Column:
+    """Days from 1970 to ``loaded_at`` in UTC, whatever the session's time zone; -1 when it is unknown."""
+    return F.coalesce(F.floor(F.unix_seconds("loaded_at") / 86400), F.lit(-1)).cast("long")
+
+
 def once(df: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per movement, keeping ``txn_id`` and ``cols``.
 
@@ -174,8 +184,8 @@ def preview(tx: DataFrame, n: int = 10) -> DataFrame:
         _smallest_distinct_ids(n), "txn_id long"
     )
     ids = candidates.distinct().orderBy("txn_id").limit(n)
-    # At most n ids are broadcast.
-    rows = tx.join(F.broadcast(ids), "txn_id", "left_semi")
+    # A comparison with one number reaches the scan, which skips row groups of larger ids.
+    rows = tx.where(F.col("txn_id") <= ids.agg(F.max("txn_id")).scalar())
     return once(rows, *[c for c in tx.columns if c != "txn_id"]).orderBy("txn_id")
 
 

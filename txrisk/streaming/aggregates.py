@@ -22,11 +22,11 @@ from txrisk.functions.scoring import DEFAULT_CARD, Scorecard, risk_score, risk_t
 from txrisk.sources.tables import TOTAL
 
 
-def append_batches(path: str) -> Callable[[DataFrame, int], None]:
+def append_batches(path: str, *partition_by: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer appending each micro-batch's rows with its id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path, partitionBy=partition_by)
 
     return write
 

@@ -105,8 +105,8 @@ def start_mule_alerts(
     """Alert once per receiver when its confirmed fraud receipts reach ``min_receipts``.
 
     The receipt that brings the count to the threshold is the
-    ``min_receipts``-th in (loaded_at, txn_id) order. After the alert, the
-    account's running total keeps being updated in the result table.
+    ``min_receipts``-th in (loaded_at, txn_id) order. The alert is written once,
+    apart from the running totals that later receipts bring.
     """
     if min_receipts < 1:
         raise ValueError("min_receipts must be at least 1")
@@ -117,11 +117,16 @@ def start_mule_alerts(
         _mule_state_fn(min_receipts), MULE_OUTPUT, MULE_STATE, "update", GroupStateTimeout.NoTimeout
     )
     writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(append_batches(result))
+    writer = writer.foreachBatch(append_batches(result, "first_alert"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def raised_mule_alerts(spark: SparkSession, result: str) -> DataFrame:
+    """The alerts as they were raised, one for each account."""
+    return spark.read.parquet(result).where(F.col("first_alert") == "true").drop("first_alert").distinct()
+
+
 def mule_alerts(spark: SparkSession, result: str) -> DataFrame:
     """One row per alerted receiver: the alerting receipt and the running total."""
     rows = latest_rows(spark, result, ["destination_account"])

@@ -42,9 +42,4 @@ def start_feed_load(stream: DataFrame, sink: str, checkpoint: str, available_now
 def loaded_feed_rows(spark: SparkSession, sink: str) -> DataFrame:
     """Typed rows of every valid line loaded so far."""
     rows = spark.read.parquet(sink)
-    return feed.parsed_movements(rows).orderBy("line_id")
-
-
-def loaded_feed_rejects(spark: SparkSession, sink: str) -> DataFrame:
-    rows = spark.read.parquet(sink)
-    return feed.rejected_lines(rows).orderBy("line_id")
+    return feed.parsed_movements(rows)

@@ -1,23 +1,18 @@
-"""Fraud decisions merged into the ledger as they stream in.
+"""Fraud decisions merged into the ledger table as they stream in.
 
-The current winner per movement (latest ``decided_at``, then larger
-``update_id``) is a streaming ``max`` over a struct, kept in Spark's state
-store: a decision that arrives after a later-decided one for the same movement
-does not override it, and a restart resumes from the checkpoint. Every
-micro-batch appends the winners it changed to a table; applying them to the
-ledger is a join of the ledger with the latest winner per movement. The raw
-decisions are also logged through the exactly-once file sink, so decisions
-for movements the ledger does not hold can be set aside and reviewed.
+Every micro-batch is merged into the table of :mod:`txrisk.plans.label_table`,
+which knows the decision behind each label. A decision that arrives after a
+later-decided one changes nothing, and neither does a micro-batch that is
+replayed after a restart, so the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.sources.tables import LABEL_UPDATE_SCHEMA, once
-from txrisk.streaming.aggregates import append_batches
+from txrisk.plans.label_table import merge_decisions
+from txrisk.sources.tables import LABEL_UPDATE_SCHEMA
 
 
 def label_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -28,47 +23,11 @@ def label_stream(spark: SparkSession, landing: str, files_per_trigger: int | Non
 
 
 def start_label_merge(
-    stream: DataFrame, winners: str, decisions: str, checkpoint: str, available_now: bool = True
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the winner-per-movement merge and the decision log; returns both queries."""
-    best = stream.groupBy("txn_id").agg(F.max(F.struct("decided_at", "update_id", "is_fraud", "source")).alias("w"))
-    merge = best.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/winners")
-    merge = merge.foreachBatch(append_batches(winners))
-    log = stream.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/decisions")
-    if available_now:
-        merge, log = merge.trigger(availableNow=True), log.trigger(availableNow=True)
-    return merge.start(), log.start(decisions)
-
-
-def current_winners(spark: SparkSession, winners: str) -> DataFrame:
-    rows = spark.read.parquet(winners)
-    best = rows.groupBy("txn_id").agg(F.max("w").alias("w"))
-    return best.select(
-        "txn_id",
-        F.col("w.is_fraud").alias("is_fraud"),
-        F.col("w.source").alias("label_source"),
-        F.col("w.decided_at").alias("label_decided_at"),
-    )
-
-
-def merged_labels(spark: SparkSession, ledger: DataFrame, winners: str) -> DataFrame:
-    """Every movement of ``ledger`` with its label after the merged decisions."""
-    rows = once(ledger, "isFraud").join(current_winners(spark, winners), "txn_id", "left")
-    return rows.select(
-        "txn_id",
-        F.when(F.col("label_decided_at").isNotNull(), F.col("is_fraud"))
-        .otherwise(F.col("isFraud"))
-        .cast("tinyint")
-        .alias("isFraud"),
-        "label_source",
-        "label_decided_at",
-    )
-
-
-def unmatched_decisions(spark: SparkSession, ledger: DataFrame, decisions: str) -> DataFrame:
-    """Logged decisions naming a movement absent from ``ledger``."""
-    logged = spark.read.schema(LABEL_UPDATE_SCHEMA).parquet(decisions)
-    known = ledger.select("txn_id").distinct()
-    return logged.join(known, "txn_id", "left_anti").select(
-        "update_id", "txn_id", "is_fraud", "decided_at", "source", "analyst_note"
+    stream: DataFrame, table: str, folder: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start merging the decisions of ``stream`` into ``table``, whose new files go to ``folder``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: merge_decisions(batch.sparkSession, batch, table, folder)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

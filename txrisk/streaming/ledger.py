@@ -3,17 +3,16 @@
 This is the first stage of the streaming pipeline. Movements land as files
 in a folder in the order they arrive (their ``loaded_at``). The stage keeps
 each movement once and writes it, tagged curated or quarantined, to an
-append-only Parquet table through Spark's file sink, which commits each
-micro-batch exactly once and resumes from its checkpoint after a stop. The
+append-only Parquet table, and resumes from its checkpoint after a stop. The
 later stages (hourly measures, tier counts, alerts) read that table as their
 stream, so they never see a movement twice.
 
-De-duplication uses a watermark on ``loaded_at``. A re-delivered movement is
-an identical copy, including ``loaded_at``: a copy arriving within the delay
-is dropped by the de-duplication state, and a copy arriving later than that
-is older than the watermark and dropped as late data. First deliveries arrive
-in ``loaded_at`` order, so they are never late. The state holds only the ids
-seen within the delay, not every id ever seen.
+A re-delivered movement is an identical copy, ``loaded_at`` included. The
+table is therefore partitioned by the day of ``loaded_at``, and each
+micro-batch is checked only against the ids stored for its own days. No
+arrival is ever too late: a first delivery counts and a copy is dropped
+however long after its day it lands, and no state grows with the ledger. A
+micro-batch that is replayed after a failure finds its own rows stored.
 """
 
 from __future__ import annotations
@@ -24,15 +23,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.quality import rejection_reason
-from txrisk.sources.tables import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA
+from txrisk.sources.tables import MOVEMENT_COLUMNS, MOVEMENT_SCHEMA, loaded_day
 
-DEDUP_DELAY = "1 hour"
 CURATED = "curated"
 QUARANTINED = "quarantined"
 
 LEDGER_SINK_SCHEMA = T.StructType(
     MOVEMENT_SCHEMA.fields
-    + [T.StructField("reason", T.StringType()), T.StructField("quality", T.StringType())]
+    + [
+        T.StructField("reason", T.StringType()),
+        T.StructField("quality", T.StringType()),
+        T.StructField("loaded_day", T.LongType()),
+    ]
 )
 
 
@@ -44,34 +46,39 @@ def movement_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def distinct_movements(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each movement once across all micro-batches (see the module notes)."""
-    return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["txn_id"])
-
-
-def start_ledger_load(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = DEDUP_DELAY, available_now: bool = True
-) -> StreamingQuery:
-    """Start the de-duplicating load of ``stream`` into the ledger table at ``sink``.
-
-    Rows are partitioned by ``quality``: valid movements are ``curated``,
-    the rest ``quarantined`` with the first failing rule in ``reason``; each
-    movement lands in exactly one of the two.
-    """
+def append_new_movements(batch: DataFrame, sink: str) -> None:
+    """Append to the table at ``sink`` the movements of ``batch`` that it doesn't hold yet, each once."""
+    spark = batch.sparkSession
     reason = rejection_reason()
-    rows = distinct_movements(stream, delay).select(
+    rows = batch.select(
         *MOVEMENT_COLUMNS,
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit(CURATED)).otherwise(F.lit(QUARANTINED)).alias("quality"),
+        loaded_day().alias("loaded_day"),
+    ).distinct()
+    days = [row["loaded_day"] for row in rows.select("loaded_day").distinct().collect()]
+    if not days:
+        return
+    stored = ledger_table(spark, sink).where(F.col("loaded_day").isin(days)).select(
+        F.col("loaded_day").alias("stored_day"), F.col("txn_id").alias("stored_id")
     )
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("quality")
-        .outputMode("append")
+    known = (F.col("loaded_day") == F.col("stored_day")) & F.col("txn_id").eqNullSafe(F.col("stored_id"))
+    rows.join(stored, known, "left_anti").write.mode("append").partitionBy("quality", "loaded_day").parquet(sink)
+
+
+def start_ledger_load(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the de-duplicating load of ``stream`` into the ledger table at ``sink``.
+
+    Valid movements are ``curated``, the rest ``quarantined`` with the first
+    failing rule in ``reason``; each movement lands in exactly one of the two.
+    """
+    empty = stream.sparkSession.createDataFrame([], LEDGER_SINK_SCHEMA)
+    empty.write.mode("ignore").partitionBy("quality", "loaded_day").parquet(sink)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: append_new_movements(batch, sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    return writer.start()
 
 
 def ledger_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -83,12 +90,6 @@ def curated_ledger(spark: SparkSession, sink: str) -> DataFrame:
     return ledger_table(spark, sink).where(F.col("quality") == CURATED).select(*MOVEMENT_COLUMNS)
 
 
-def quarantined_movements(spark: SparkSession, sink: str) -> DataFrame:
-    return ledger_table(spark, sink).where(F.col("quality") == QUARANTINED).select(
-        "txn_id", "reason", *[c for c in MOVEMENT_COLUMNS if c != "txn_id"]
-    )
-
-
 def ledger_stream(spark: SparkSession, sink: str, files_per_trigger: int | None = None) -> DataFrame:
     """The de-duplicated ledger table read as a stream: input of the later stages."""
     reader = spark.readStream.schema(LEDGER_SINK_SCHEMA)
