@@ -84,7 +84,7 @@ def test_hot_movement_versions_match_brute_force(spark, partitions):
         spark.conf.set(k, v)
     try:
         df = labels.label_history(tx, updates)
-        got = [tuple(r) for r in df.collect()]
+        got = [tuple(r) for r in df.orderBy("txn_id", "valid_from", "update_id").collect()]
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
