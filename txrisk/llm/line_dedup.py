@@ -9,8 +9,8 @@ the similarity (positional filter). The pairs left are verified on whole sets.
 
 Equal lines are merged before they are compared. Of the lines that share a
 shingle, each is first compared with the earliest alone; only those that are not
-alike to it are compared among themselves. So a passage with very many slightly
-different copies never yields all pairs of them.
+alike to it are compared with all the others before them, repeats included. So a
+passage with very many slightly different copies never yields all pairs of them.
 
 Everything is built from DataFrame functions. Word counts and the lines that
 await verification are known by hash slots, in arrays of a fixed size.
@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 WORD_SLOTS = 1 << 12
 LINE_SLOTS = 1 << 20
+#: Lines with a shingle in common that are compared in one place; more are dealt into blocks.
+BLOCK_LINES = 500
 #: A token is a number: 9 bits of rarity, rare first, above 54 bits of hash.
 HASH_BITS = 54
 HASH_MASK = (1 << HASH_BITS) - 1
@@ -157,10 +159,17 @@ def later_lines(docs: DataFrame) -> DataFrame:
     near_leader = _alike(
         followers.join(heads, "token").where(_may_be_alike("", "leader_")).select("line_hash", "earlier_hash"), docs, rarity
     ).checkpoint()
-    rest = followers.join(near_leader, "line_hash", "left_anti").select("token", "first", "size", "place", "line_hash")
-    before = rest.select("token", *[F.col(name).alias(f"earlier_{name}") for name in ("first", "size", "place")],
-                         F.col("line_hash").alias("earlier_hash"))
-    among = rest.join(before, "token").where(
+    # An earlier line counts even if it is a repeat itself: edits add up from copy to copy.
+    columns = ("first", "size", "place", "line_hash")
+    blocks = F.ceil(F.col("lines") / BLOCK_LINES).cast("int")
+    own_block, every_block = F.pmod("line_hash", blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    rest = followers.join(near_leader, "line_hash", "left_anti").select(
+        "token", *columns, own_block.alias("block"), every_block.alias("earlier_block")
+    )
+    before = followers.select(
+        "token", *[F.col(name).alias(f"earlier_{name}") for name in columns], every_block.alias("block"), own_block.alias("earlier_block")
+    ).withColumnRenamed("earlier_line_hash", "earlier_hash")
+    among = rest.join(before, ["token", "block", "earlier_block"]).where(
         (F.col("earlier_first") < F.col("first")) & _may_be_alike("", "earlier_")
     )
     return near_leader.union(_alike(among.select("line_hash", "earlier_hash"), docs, rarity))
