@@ -6,6 +6,10 @@ their direction. Vectors close to a split go down both sides (spill), so near
 vectors seldom part, and the few that part in one tree meet in another.
 Vectors are compared within leaves, by cosine in double precision.
 
+A tight group with a large share of all vectors is cut by many splits, and the
+more levels a tree has, the more of its pairs part. So the forest grows until
+nearly all near pairs of the sample meet in it.
+
 Because a level has one direction, a vector's leaves are known from two bit
 sets: its sides, and the levels at which it spilled. So a pair that meets in
 several leaves or trees is counted in the first of them alone, and links can be
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,11 +31,17 @@ from pyspark.sql.types import ArrayType, LongType
 from txrisk.llm.groups import block_pairs, each_group, spanning_links
 from txrisk.operators.components import component_labels
 
+#: Trees of a forest, at least and at most.
 TREES = 4
+MOST_TREES = 16
+#: Share of the sample's near pairs that must meet in a leaf.
+MEETING = 0.99
 LEAF_ROWS = 500
 #: Width of the spill on either side of a split, in standard deviations of the projections.
 SPILL = 0.1
 SAMPLE_ROWS = 4096
+#: Rows of the sample whose near pairs are looked at.
+PAIR_ROWS = 2048
 BLOCK_ROWS = 1000
 SEED = 11
 
@@ -56,24 +67,60 @@ def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _routed(classes: DataFrame, depth: int, trees: int, spill: float) -> DataFrame:
+class Forest(NamedTuple):
+    """Directions, split points and margins of all levels, tree by tree."""
+
+    trees: int
+    depth: int
+    directions: np.ndarray
+    splits: np.ndarray
+    margins: np.ndarray
+
+    def routes(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``sides`` and ``spilled`` levels of each vector in each tree, as bit sets."""
+        off = (units @ self.directions.T - self.splits).reshape(-1, self.trees, self.depth)
+        levels = 1 << np.arange(self.depth, dtype=np.int64)
+        return ((off > 0) * levels).sum(axis=2), ((np.abs(off) <= self.margins.reshape(self.trees, self.depth)) * levels).sum(axis=2)
+
+
+def plant(units: np.ndarray, depth: int, trees: int, spill: float, min_cosine: float) -> Forest:
+    """A forest in which the near pairs of the sample ``units`` meet, of ``trees`` trees or more.
+
+    If that takes too many trees, they get fewer levels than ``depth``: larger leaves cost time, but no links.
+    """
+    some = units[:PAIR_ROWS]
+    near = np.nonzero(np.triu(some @ some.T >= min_cosine, 1))
+    most = max(trees, MOST_TREES)
+    while True:
+        directions = np.random.default_rng(SEED).normal(size=(most * depth, units.shape[1]))
+        projected = units @ directions.T
+        forest = Forest(most, depth, directions, np.median(projected, axis=0), spill * projected.std(axis=0))
+        sides, spilled = forest.routes(some)
+        a, b = near
+        grown = 0
+        while grown < trees or (grown < most and len(a) > (1 - MEETING) * len(near[0])):
+            apart = ((sides[a, grown] ^ sides[b, grown]) & ~(spilled[a, grown] | spilled[b, grown])) != 0
+            a, b = a[apart], b[apart]
+            grown += 1
+        if depth == 1 or len(a) <= (1 - MEETING) * len(near[0]):
+            used = grown * depth
+            return Forest(grown, depth, directions[:used], forest.splits[:used], forest.margins[:used])
+        depth -= 1
+
+
+def _routed(classes: DataFrame, depth: int, trees: int, spill: float, min_cosine: float) -> DataFrame:
     """``classes`` once for each leaf they fall into, with their ``sides`` and ``spilled`` levels in all trees."""
     sample = classes.orderBy(F.xxhash64("first_id"), "first_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
-    units = _unit(sample["embedding"])
-    directions = np.random.default_rng(SEED).normal(size=(trees * depth, units.shape[1]))
-    projected = units @ directions.T
-    splits, margins = np.median(projected, axis=0), spill * projected.std(axis=0)
-    levels = 1 << np.arange(depth, dtype=np.int64)
+    forest = plant(_unit(sample["embedding"]), depth, trees, spill, min_cosine)
+    levels = 1 << np.arange(forest.depth, dtype=np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            off = _unit(batch["embedding"]) @ directions.T - splits
-            sides = ((off > 0).reshape(-1, trees, depth) * levels).sum(axis=2)
-            spilled = ((np.abs(off) <= margins).reshape(-1, trees, depth) * levels).sum(axis=2)
+            sides, spilled = forest.routes(_unit(batch["embedding"]))
             row, tree, leaf = [], [], []
-            for k in range(trees):
+            for k in range(forest.trees):
                 rows, leaves = np.arange(len(batch)), sides[:, k] & ~spilled[:, k]
                 for level in levels:
                     both = np.flatnonzero(spilled[rows, k] & level)
@@ -105,7 +152,8 @@ def near_vectors(
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
     Vectors of one label are linked if their cosine is ``min_cosine`` or more;
-    every link counted is verified, and a few may be missed. ``n_links`` counts
+    every link counted is verified, and a few may be missed; ``trees`` is the
+    least number of trees, and more grow where links need them. ``n_links`` counts
     the other vectors linked directly, ``component_id`` is the smallest
     ``vec_id`` reachable, and ``kept`` marks it. Vectors that cannot be compared
     (see ``comparable``) have no links. All vectors must have one length.
@@ -145,7 +193,7 @@ def near_vectors(
         }
 
     if largest > 1:
-        dealt = block_pairs(_routed(classes, depth, trees, spill), ["label", "tree", "leaf"], "first_id", block_rows)
+        dealt = block_pairs(_routed(classes, depth, trees, spill, min_cosine), ["label", "tree", "leaf"], "first_id", block_rows)
         found = each_group(dealt, ["label", "tree", "leaf", "block_a", "block_b"], compare, "src long, dst long, links long")
         found = found.checkpoint()
     else:
