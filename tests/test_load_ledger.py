@@ -43,6 +43,21 @@ def test_csv_keeps_texts_as_they_are(spark, tmp_path):
     assert [row["nameOrig"] for row in rows] == ["", None, " C1 ", 'C,"1"\nC2']
 
 
+def test_large_csv_file_is_split_unless_a_text_holds_a_line_break(spark, tmp_path):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        for name, text in (("plain", '"C,""1"""'), ("broken", '"C\n1"')):
+            source = tmp_path / f"{name}.csv"
+            source.write_text("\n".join([HEADER, *LINES * 100, LINES[0].replace("C1", text)]) + "\n")
+            ledger = load_ledger(spark, str(source), "csv")
+            assert (ledger.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert ledger.select("txn_id").distinct().count() == 401
+            assert ledger.where(F.col("nameOrig") == text[1:-1].replace('""', '"')).count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_step_beyond_integer_is_rejected(spark):
     lines = [(LINES[0],), (LINES[0].replace("1,", "99999999999,", 1),)]
     feed = spark.createDataFrame(lines, "line string").select(

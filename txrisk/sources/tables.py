@@ -126,13 +126,14 @@ def load_ledger(spark: SparkSession, source: str, fmt: str = "parquet") -> DataF
     ``fmt`` is ``parquet``, ``csv`` (with a header row), or ``table`` for a
     catalog table name. Columns are matched by name and cast to the ledger
     schema. In a CSV file an empty field is NULL and a quoted empty one is empty
-    text; quoted text may hold line breaks, so one task reads a whole file. In a source without ``txn_id`` every row is a movement of its own,
-    and rows are numbered, so that movements that look alike are all counted.
+    text. Quoted text may hold line breaks; only then one task reads a whole
+    file. In a source without ``txn_id`` every row is a movement of its own, and
+    rows are numbered, so that movements that look alike are all counted.
     """
     if fmt == "table":
         df = spark.table(source)
     elif fmt == "csv":
-        df = spark.read.csv(source, header=True, multiLine=True, escape='"', nullValue=CSV_NULL)
+        df = spark.read.csv(source, header=True, multiLine=_has_quoted_breaks(spark, source), escape='"', nullValue=CSV_NULL)
     else:
         df = spark.read.parquet(source)
     if "txn_id" not in df.columns:
@@ -140,6 +141,12 @@ def load_ledger(spark: SparkSession, source: str, fmt: str = "parquet") -> DataF
     return conform(df)
 
 
+def _has_quoted_breaks(spark: SparkSession, source: str) -> bool:
+    """Whether quoted text may go on in the next line: a line with an odd number of quotes leaves one open."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(source).where(quotes % 2 == 1).isEmpty()
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Cast a frame to the ledger schema; ledger columns it lacks become NULL."""
     cols: list[Column] = []
