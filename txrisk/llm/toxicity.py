@@ -73,9 +73,10 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.int32), np.bincount(place, weights=weights, minlength=len(used)).astype(np.float32)
 
 
-def telling_buckets(features: DataFrame, min_texts: int = 4, min_deviation: float = 6.5) -> np.ndarray:
+def telling_buckets(features: DataFrame, min_texts: int = 4, min_deviation: float = 6.5, min_toxic: int = 10) -> np.ndarray:
     """Buckets found in the two classes of ``features`` at rates that hardly ever differ so by chance.
 
+    Rare insults never differ that much, so buckets of ``min_toxic`` toxic texts and no clean one count too.
     The many n-grams that say nothing about the class would only add noise to an average.
     """
     texts = {row["toxic"]: row["count"] for row in features.groupBy("toxic").count().collect()}
@@ -88,7 +89,8 @@ def telling_buckets(features: DataFrame, min_texts: int = 4, min_deviation: floa
     rate = F.col("texts") / (clean + toxic)
     spread = F.greatest(F.sqrt(rate * (1 - rate) * (1 / clean + 1 / toxic)), F.lit(1e-9))
     deviation = F.abs(F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / clean) / spread
-    rows = found.where((F.col("texts") >= min_texts) & (deviation >= min_deviation)).select("bucket").collect()
+    toxic_alone = (F.col("toxic") == F.col("texts")) & (F.col("toxic") >= min_toxic)
+    rows = found.where((F.col("texts") >= min_texts) & ((deviation >= min_deviation) | toxic_alone)).select("bucket").collect()
     return np.array(sorted(row["bucket"] for row in rows), dtype=np.int64)
 
 
