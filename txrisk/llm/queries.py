@@ -14,6 +14,7 @@ from txrisk.llm import (
     packing,
     simhash,
     site_quality,
+    token_alignment,
     toxicity,
     url_rules,
     vector_neighbours,
@@ -22,6 +23,7 @@ from txrisk.llm import (
 from txrisk.plans.workspace import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 URL_RULES = [
     ("com", "/", "allow"),
@@ -37,8 +39,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +113,14 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rules = spark.createDataFrame(URL_RULES, url_rules.RULES)
     return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules, slices)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and tell how well its links agree with those of the whole corpus."""
+    files = [tokenizer_path(name) for name in ALIGNED_TOKENIZERS]
+    aligned = token_alignment.align_texts(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = aligned.withColumn("groups_sha256", digest).drop("groups").checkpoint()
+    return token_alignment.score_links(stored, *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
