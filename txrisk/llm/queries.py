@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from txrisk.llm import (
     decontamination,
     html_text,
+    language_model,
+    lexical_search,
     line_dedup,
     packing,
     simhash,
@@ -124,3 +126,22 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_alignment.score_links(stored, *files).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
+
+
+def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model that has seen four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
+    counts = language_model.word_counts(docs.where(~held_out)).checkpoint()
+    vocabulary = language_model.Vocabulary.of(counts)
+    coded = language_model.encode(docs, vocabulary).checkpoint()
+    model = language_model.fit(coded.where(~held_out), vocabulary)
+    return language_model.score(coded, counts, vocabulary, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=50)
