@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from txrisk.sources.tables import MOVEMENT_SCHEMA
+from txrisk.sources.tables import MOVEMENT_SCHEMA, conform
 
 LOADED = datetime(2026, 3, 2, 0, 0, 0)
 
@@ -88,3 +88,9 @@ def published_ledger(spark):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ledger(spark, rows):
+    """A ledger of ``(txn_id, step, type, amount, nameOrig, nameDest, isFraud)``, without balances."""
+    schema = "txn_id long, step int, type string, amount decimal(18,2), nameOrig string, nameDest string, isFraud tinyint"
+    return conform(spark.createDataFrame(rows, schema))

@@ -8,6 +8,7 @@ return the written table.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,11 @@ from txrisk.operators import (
     balances,
     chains,
     evaluation,
+    fraud_model,
+    history,
+    label_maturity,
     lateness,
+    mule_chains,
     quality,
     rings,
     scoring,
@@ -304,6 +309,52 @@ def register_ledger(spark: SparkSession, tables_dir: str, database: str = "fraud
     return table
 
 
+# Accounts over time
+
+
+def movement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.movement_history(_movements(spark, tables_dir))
+
+
+def _partner_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "partner_movements")
+
+
+def mule_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mule_chains.mule_chain_depth(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
+
+
+# A learnt fraud model
+
+
+def backtest_fraud_model(
+    spark: SparkSession, movements: DataFrame, folder: str, last_training_step: int = fraud_model.LAST_TRAINING_STEP
+) -> tuple[DataFrame, DataFrame]:
+    """Learn from early hours, score the later ones, and compare the ranking with the hand-set risk score's.
+
+    Returns the scored movements and one row with both ranking qualities. Under
+    ``folder`` lie the model (``model``, absent if nothing could be learnt), the
+    scores and the qualities. New movements are scored with
+    ``fraud_model.score(ledger, LogisticRegressionModel.load(f"{folder}/model"))``.
+    """
+    model = fraud_model.learn(movements, last_training_step)
+    if model is not None:
+        model.save(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
+    later = movements.where(F.col("step") > last_training_step)
+    workspace.write_parquet(fraud_model.score(later, model), f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    quality = [(fraud_model.ranking_quality(scores, "fraud_probability"), fraud_model.ranking_quality(scores, "risk_score"))]
+    workspace.write_parquet(spark.createDataFrame(quality, "model double, risk_score double"), f"{folder}/ranking_quality")
+    return scores, spark.read.parquet(f"{folder}/ranking_quality")
+
+
+def fraud_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = workspace.new_run_dir(spark, "fraud_model_backtest")
+    scores, _ = backtest_fraud_model(spark, _movements(spark, tables_dir), folder)
+    return scores.select("txn_id", "isFraud", "fraud_probability")
+
+
 # Raw feed
 
 
@@ -360,3 +411,7 @@ def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relabelled_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.relabelled_overview(_movements(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def fraud_label_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return label_maturity.fraud_label_maturity(_movements(spark, tables_dir), _updates(spark, tables_dir))

@@ -54,6 +54,13 @@ LABEL_UPDATE_SCHEMA = T.StructType(
     ]
 )
 
+PARTNER_MOVEMENT_SCHEMA = T.StructType(
+    [
+        *[f for f in MOVEMENT_SCHEMA.fields if f.name in ("txn_id", "step", "type", "amount", "nameOrig", "nameDest", "isFraud")],
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 RISK_RULES_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.IntegerType()),
@@ -96,6 +103,7 @@ SCHEMAS = {
     "movements": MOVEMENT_SCHEMA,
     "ledger_feed": FEED_SCHEMA,
     "label_updates": LABEL_UPDATE_SCHEMA,
+    "partner_movements": PARTNER_MOVEMENT_SCHEMA,
     "risk_rules": RISK_RULES_SCHEMA,
     "amount_bands": AMOUNT_BANDS_SCHEMA,
     "hour_periods": HOUR_PERIODS_SCHEMA,
