@@ -73,25 +73,33 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.int32), np.bincount(place, weights=weights, minlength=len(used)).astype(np.float32)
 
 
-def telling_buckets(features: DataFrame, min_texts: int = 4, min_deviation: float = 6.5, min_toxic: int = 10) -> np.ndarray:
-    """Buckets found in the two classes of ``features`` at rates that hardly ever differ so by chance.
-
-    Rare insults never differ that much, so buckets of ``min_toxic`` toxic texts and no clean one count too.
-    The many n-grams that say nothing about the class would only add noise to an average.
+def telling_buckets(features: DataFrame, sure: float = 6.5, least: float = 0.3, min_toxic: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets whose rates in the two classes of ``features`` differ, and from 0 to 1 how far each is trusted.
+
+    The many n-grams that say nothing about the class would only add noise to an
+    average. A difference of ``sure`` standard deviations hardly ever comes by
+    chance and is trusted in full. Few labels never show one that clear; the
+    clearest one they show then takes its place. Trust falls with the fourth
+    power, and below ``least`` a bucket counts for nothing. Rare insults never
+    differ much, so buckets of ``min_toxic`` toxic texts and no clean one are
+    trusted too.
     """
     texts = {row["toxic"]: row["count"] for row in features.groupBy("toxic").count().collect()}
     clean, toxic = texts.get(0, 0), texts.get(1, 0)
     if not clean or not toxic:
-        return np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.int64), np.empty(0)
     found = features.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts")
     )
     rate = F.col("texts") / (clean + toxic)
     spread = F.greatest(F.sqrt(rate * (1 - rate) * (1 / clean + 1 / toxic)), F.lit(1e-9))
     deviation = F.abs(F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / clean) / spread
+    rated = found.withColumn("deviation", deviation).checkpoint()
+    clearest = min(sure, rated.agg(F.max("deviation")).first()[0] or sure)
     toxic_alone = (F.col("toxic") == F.col("texts")) & (F.col("toxic") >= min_toxic)
-    rows = found.where((F.col("texts") >= min_texts) & ((deviation >= min_deviation) | toxic_alone)).select("bucket").collect()
-    return np.array(sorted(row["bucket"] for row in rows), dtype=np.int64)
+    trust = F.when(toxic_alone, 1.0).otherwise(F.least(F.lit(1.0), F.pow(F.col("deviation") / clearest, 4)))
+    rows = rated.select("bucket", trust.alias("trust")).where(F.col("trust") >= least).orderBy("bucket").collect()
+    return np.array([row["bucket"] for row in rows], dtype=np.int64), np.array([row["trust"] for row in rows])
 
 
 @dataclass
@@ -104,6 +112,7 @@ class ToxicityModel:
 
 def train(
     telling: np.ndarray,
+    trust: np.ndarray,
     buckets: list[np.ndarray],
     weights: list[np.ndarray],
     labels: np.ndarray,
@@ -117,12 +126,14 @@ def train(
     """Train embeddings and softmax jointly with Adam on texts given as ``text_features``.
 
     The texts hold n-grams of the buckets ``telling`` alone; all others count for nothing.
+    Each one's part in the average is scaled by its ``trust``.
 
     ``gain`` scales the averaged vector: a few telling words among hundreds
     move an average little.
     """
     random = np.random.default_rng(seed)
     buckets = [np.searchsorted(telling, own) for own in buckets]
+    weights = [own * trust[used] for own, used in zip(weights, buckets, strict=True)]
     embeddings = np.zeros((len(telling), dimensions), dtype=np.float32)
     softmax = random.normal(0, 0.1, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
@@ -159,7 +170,7 @@ def train(
                 parameters[k][rows] -= rate * move
     toward = softmax[:, 1] - softmax[:, 0]
     gram_scores = np.zeros(BUCKETS, dtype=np.float32)
-    gram_scores[telling] = embeddings @ toward * gain
+    gram_scores[telling] = embeddings @ toward * gain * trust
     return ToxicityModel(gram_scores, float(bias[1] - bias[0]))
 
 
@@ -221,7 +232,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
     texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"]).select("doc_id", "text", "toxic")
     schema = "doc_id long, toxic int, buckets array<int>, weights array<float>"
     features = texts.mapInPandas(run, schema).checkpoint()
-    telling = telling_buckets(features)
+    telling, trust = telling_buckets(features)
     if not telling.size:
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), 0.0)
 
@@ -233,7 +244,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
             yield batch
 
     rows = features.mapInPandas(narrow, schema).toPandas().sort_values("doc_id", kind="stable")
-    return train(telling, list(rows["buckets"]), list(rows["weights"]), rows["toxic"].to_numpy())
+    return train(telling, trust, list(rows["buckets"]), list(rows["weights"]), rows["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judge URLs by nested allow and block rules with a sort-merge range join.
 
 Hosts are written from the top-level domain down, each label followed by a
-comma: ``www.example.com`` becomes ``com,example,www,``. A host and all its
+slash, which no host can hold: ``www.example.com`` becomes ``com/example/www/``. A host and all its
 subdomains then share a prefix, and a prefix is an interval of sorted keys. In a
 sweep over the sorted keys a rule's interval opens and closes; the rules open at
 a key are a stack, because intervals of prefixes nest or do not meet. Among the
@@ -32,8 +32,8 @@ def url_path(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """The host's labels from the last to the first, each with a comma behind it."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    """The host's labels from the last to the first, each with a slash behind it."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def rule_boundaries(rules: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def rule_boundaries(rules: DataFrame) -> DataFrame:
         .groupBy(host_key(F.col("host")).alias("open_key"))
         .agg(F.collect_set(rule).alias("rules"))
     )
-    # '-' is the character after ',': no key with the prefix sorts behind it.
-    closing = F.concat(F.expr("left(open_key, length(open_key) - 1)"), F.lit("-"))
+    # '0' is the character after '/': no key with the prefix sorts behind it.
+    closing = F.concat(F.expr("left(open_key, length(open_key) - 1)"), F.lit("0"))
     edges = hosts.select(
         F.explode(F.array(F.struct(F.col("open_key").alias("key"), F.lit(True).alias("opens")),
                           F.struct(closing.alias("key"), F.lit(False).alias("opens")))).alias("edge"),
@@ -63,10 +63,10 @@ def rule_boundaries(rules: DataFrame) -> DataFrame:
     )
     # What is open at a host's opening edge: its own rules and those of every shorter prefix.
     # Behind its closing edge its own rules are gone and the others go on.
-    labels = F.split("open_key", ",")
+    labels = F.split("open_key", "/")
     depth = F.size(labels) - 1
     prefixes = F.transform(
-        F.sequence(F.lit(0), depth), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), ","), F.lit(","))
+        F.sequence(F.lit(0), depth), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "/"), F.lit("/"))
     )
     reaching = edges.select(
         F.col("edge.key").alias("key"), F.col("edge.opens").alias("opens"), "open_key", F.explode(prefixes).alias("prefix")
