@@ -37,3 +37,12 @@ def test_no_movement_is_lost_or_repeated_in_any_order(spark, tmp_path):
     assert ledger.ledger_table(spark, sink).count() == len(rows)
     raised = alerts.raised_mule_alerts(spark, result)
     assert raised.count() == alerts.mule_alerts(spark, result).count() == 7
+
+
+def test_no_alert_without_fraud(spark, tmp_path):
+    landing, result = str(tmp_path / "landing"), str(tmp_path / "alerts")
+    rows = [(*row[:10], 0, *row[11:]) for row in made_up_movements(20)]
+    spark.createDataFrame(rows, MOVEMENT_SCHEMA).write.parquet(landing)
+    ledger.drain(alerts.start_mule_alerts(ledger.movement_stream(spark, landing), result, str(tmp_path / "mules")))
+    assert alerts.mule_alerts(spark, result).isEmpty()
+    assert alerts.raised_mule_alerts(spark, result).isEmpty()

@@ -31,9 +31,9 @@ def append_batches(path: str, *partition_by: str) -> Callable[[DataFrame, int],
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Each key's row from its latest micro-batch."""
-    rows = spark.read.parquet(path)
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """Each key's row from its latest micro-batch. With its ``schema`` a table without any row can be read too."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     last = Window.partitionBy(*keys)
     rows = rows.withColumn("last_batch", F.max("batch_id").over(last))
     return rows.where(F.col("batch_id") == F.col("last_batch")).drop("last_batch", "batch_id").distinct()

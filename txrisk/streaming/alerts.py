@@ -64,6 +64,8 @@ MULE_OUTPUT = (
     "destination_account string, alert_txn_id long, alert_loaded_at timestamp, "
     "receipts_total long, first_alert boolean"
 )
+#: As stored: with the micro-batch, and the folder's name in place of the truth value.
+STORED_MULES = MULE_OUTPUT.replace("boolean", "string") + ", batch_id long"
 MULE_STATE = "receipts long, earliest_at array<timestamp>, earliest_id array<long>, alerted boolean"
 
 
@@ -124,12 +126,13 @@ def start_mule_alerts(
 
 def raised_mule_alerts(spark: SparkSession, result: str) -> DataFrame:
     """The alerts as they were raised, one for each account."""
-    return spark.read.parquet(result).where(F.col("first_alert") == "true").drop("first_alert").distinct()
+    stored = spark.read.schema(STORED_MULES).parquet(result)
+    return stored.where(F.col("first_alert") == "true").drop("first_alert").distinct()
 
 
 def mule_alerts(spark: SparkSession, result: str) -> DataFrame:
     """One row per alerted receiver: the alerting receipt and the running total."""
-    rows = latest_rows(spark, result, ["destination_account"])
+    rows = latest_rows(spark, result, ["destination_account"], STORED_MULES)
     return rows.select("destination_account", "alert_txn_id", "alert_loaded_at", "receipts_total").orderBy(
         "destination_account"
     )
