@@ -12,21 +12,20 @@ shingle, each is first compared with the earliest alone; only those that are not
 alike to it are compared with all the others before them, repeats included. So a
 passage with very many slightly different copies never yields all pairs of them.
 
-Everything is built from DataFrame functions. Word counts and the lines that
-await verification are known by hash slots, in arrays of a fixed size.
+Everything is built from DataFrame functions. How common a word is, and whether
+a line awaits verification, is known by hash slots, in arrays of a fixed size. A
+slot has the count of its most common word, so however many rare words share
+slots, most of them still look rare.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-WORD_SLOTS = 1 << 12
+WORD_SLOTS = 1 << 17
 LINE_SLOTS = 1 << 20
 #: Lines with a shingle in common that are compared in one place; more are dealt into blocks.
 BLOCK_LINES = 500
@@ -48,13 +47,15 @@ def _slot(value: Column, slots: int) -> Column:
 def word_rarity(docs: DataFrame) -> Column:
     """How often the words of each hash slot are used in all of ``docs``, on a logarithmic scale below 2^9.
 
-    The counts of the slots, a few thousand numbers whatever the corpus, become a constant of later queries:
-    an array with the rarity of each slot's words, in the place that it has in a token.
+    These numbers, as many for any corpus, become a constant of later queries: an array with one for each slot.
     """
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = dict(words.groupBy(_slot(F.xxhash64("word"), WORD_SLOTS)).count().collect())
-    rarity = [round(8 * math.log2(counts.get(slot, 0) + 1)) << HASH_BITS for slot in range(WORD_SLOTS)]
-    return F.lit(np.array(rarity, dtype=np.int64))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("word")).count()
+    slots = words.groupBy(_slot(F.col("word"), WORD_SLOTS).alias("slot")).agg(F.max("count").alias("most"))
+    rarity = ["0"] * WORD_SLOTS
+    for slot, value in slots.select("slot", F.round(8 * F.log2(F.col("most") + 1)).cast("int").cast("string")).collect():
+        rarity[slot] = value
+    # One text reaches Spark much faster than an array of numbers; Spark splits it once, when it plans a query.
+    return F.split(F.lit(",".join(rarity)), ",").cast("array<int>")
 
 
 def _listed_slots(hashes: DataFrame) -> Column:
@@ -87,7 +88,8 @@ def _tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     keyed = hashed.withColumn(
         "words",
         F.transform(
-            "words", lambda word: F.get(rarity, _slot(word, WORD_SLOTS)).bitwiseOR(word.bitwiseAND(F.lit(HASH_MASK)))
+            "words",
+            lambda word: F.shiftleft(F.get(rarity, _slot(word, WORD_SLOTS)).cast("long"), HASH_BITS).bitwiseOR(word.bitwiseAND(F.lit(HASH_MASK))),
         ),
     )
     # The rarest word is the smallest number.
@@ -120,7 +122,10 @@ def _may_be_alike(a: str, b: str) -> Column:
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
-    """The ``pairs`` (``line_hash``, ``earlier_hash``) whose lines reach the similarity."""
+    """``(line_hash, match)`` of the lines in ``pairs`` that reach the similarity with an earlier one.
+
+    ``pairs`` has ``line_hash``, ``earlier_hash`` and the earlier line's position; ``match`` is the first such position.
+    """
     pairs = pairs.distinct().checkpoint()
     waiting = pairs.select(F.explode(F.array("line_hash", "earlier_hash")).alias("line_hash")).distinct()
     # Most lines are not waiting and go before they are shuffled; what passes by chance goes in the join.
@@ -134,30 +139,31 @@ def _alike(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
         pairs.join(sets, "line_hash")
         .join(earlier, "earlier_hash")
         .where(shared >= union * MIN_SIMILARITY - 1e-9)
-        .select("line_hash")
-        .distinct()
+        .groupBy("line_hash")
+        .agg(F.min("earlier_first").alias("match"))
     )
 
 
 def later_lines(docs: DataFrame) -> DataFrame:
-    """``line_hash`` of the distinct lines that are alike, but not equal, to an earlier line.
+    """``(line_hash, match)`` of the distinct lines that are alike, but not equal, to an earlier line.
 
-    Each of them has an earlier line it is alike to, and no two lines outside
-    the result are alike.
+    ``match`` is the position of an earlier line it is alike to. No two lines
+    outside the result are alike.
     """
     rarity = word_rarity(docs)
-    postings = _postings(_tokens(split_lines(docs), rarity)).checkpoint()
+    postings = _postings(_tokens(split_lines(docs), rarity))
+    # Most tokens belong to one line. They go before anything is stored.
+    often = postings.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
+    candidates = postings.join(often, "token").checkpoint()
     # The earliest line with the token; ties cannot occur, as a position holds one line.
-    leaders = postings.groupBy("token").agg(
-        F.min("first").alias("leader_first"), F.count(F.lit(1)).alias("lines")
-    ).where(F.col("lines") > 1)
-    shared = postings.join(leaders, "token").checkpoint()
+    shared = candidates.join(candidates.groupBy("token").agg(F.min("first").alias("leader_first")), "token").checkpoint()
     heads = shared.where(F.col("first") == F.col("leader_first")).select(
-        "token", F.col("size").alias("leader_size"), F.col("place").alias("leader_place"), F.col("line_hash").alias("earlier_hash")
+        "token", F.col("size").alias("leader_size"), F.col("place").alias("leader_place"),
+        F.col("line_hash").alias("earlier_hash"), F.col("first").alias("earlier_first"),
     )
     followers = shared.where(F.col("first") > F.col("leader_first"))
     near_leader = _alike(
-        followers.join(heads, "token").where(_may_be_alike("", "leader_")).select("line_hash", "earlier_hash"), docs, rarity
+        followers.join(heads, "token").where(_may_be_alike("", "leader_")).select("line_hash", "earlier_hash", "earlier_first"), docs, rarity
     ).checkpoint()
     # An earlier line counts even if it is a repeat itself: edits add up from copy to copy.
     columns = ("first", "size", "place", "line_hash")
@@ -172,11 +178,20 @@ def later_lines(docs: DataFrame) -> DataFrame:
     among = rest.join(before, ["token", "block", "earlier_block"]).where(
         (F.col("earlier_first") < F.col("first")) & _may_be_alike("", "earlier_")
     )
-    return near_leader.union(_alike(among.select("line_hash", "earlier_hash"), docs, rarity))
+    return near_leader.union(_alike(among.select("line_hash", "earlier_hash", "earlier_first"), docs, rarity))
+
+
+def _place(position: Column) -> tuple[Column, Column]:
+    """``doc_id`` and ``line_no`` of a position."""
+    step = F.lit(1 << 32).cast("decimal(10,0)")
+    return F.floor(position / step).cast("long").alias("doc_id"), F.pmod(position, step).cast("int").alias("line_no")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, removed_lines)``: places of the lines that repeat an earlier one, for documents that have any.
+    """``(doc_id, removed_lines, matches)`` for documents with lines that repeat an earlier one.
+
+    ``removed_lines`` has the places of these lines, and ``matches`` for each the
+    ``doc_id`` and place of an earlier line that it repeats.
 
     ``docs`` has ``doc_id`` and ``text``; places count from 0. Lines come in
     order of ``doc_id`` and of their place. Lines without words are never
@@ -184,26 +199,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that repeat a ``doc_id`` count as one document.
     """
     lines = split_lines(docs).where(_has_words(F.col("line"))).drop("line")
-    near = later_lines(docs).select("line_hash", F.lit(True).alias("near"))
     classes = lines.groupBy("line_hash").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    marked = classes.join(near, "line_hash", "left").where(F.col("near") | (F.col("first") < F.col("last")))
-    removed = lines.join(marked, "line_hash").where(F.col("near") | (F.col("position") > F.col("first")))
-    step = F.lit(1 << 32).cast("decimal(10,0)")
+    marked = classes.join(later_lines(docs), "line_hash", "left").where(F.col("match").isNotNull() | (F.col("first") < F.col("last")))
+    removed = lines.join(marked, "line_hash").where(F.col("match").isNotNull() | (F.col("position") > F.col("first")))
+    doc_id, line_no = _place(F.col("position"))
+    found = F.struct(line_no, F.struct(*_place(F.coalesce("match", "first"))).alias("match"))
     return (
-        removed.select(
-            F.floor(F.col("position") / step).cast("long").alias("doc_id"), F.pmod("position", step).cast("int").alias("line_no")
-        )
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+        removed.groupBy(doc_id)
+        .agg(F.sort_array(F.collect_set(found)).alias("found"))
+        .select("doc_id", F.col("found.line_no").alias("removed_lines"), F.col("found.match").alias("matches"))
     )
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and the column ``removed_lines`` (null: none).
+    """``docs`` with repeated lines taken out of ``text``, and the columns of ``repeated_lines`` (null: none).
 
-    A document whose lines are all repeats stays, with an empty text.
+    A document whose lines are all repeats stays, with an empty text. Columns of
+    ``docs`` that are named like new ones are replaced.
     """
-    repeats = repeated_lines(docs).withColumnRenamed("doc_id", "repeats_id")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_lines", place))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(repeats, docs["doc_id"] == repeats["repeats_id"], "left").drop("repeats_id").withColumn("text", text)
+    repeats = repeated_lines(docs).select(F.struct("*").alias("repeats_of_lines"))
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(repeats, F.col("row.doc_id") == F.col("repeats_of_lines.doc_id"), "left")
+    removed = F.col("repeats_of_lines.removed_lines")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.array_contains(removed, place))
+    text = F.when(removed.isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    added = ["removed_lines", "matches"]
+    own = [text if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns if name.lower() not in added]
+    return joined.select(*own, *[F.col("repeats_of_lines").getField(name).alias(name) for name in added])
