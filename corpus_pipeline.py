@@ -23,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out that repeat an earlier line, and count the characters anew."""
-    cleaned = line_dedup.without_repeated_lines(docs).drop("removed_lines")
+    cleaned = line_dedup.without_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
