@@ -152,11 +152,12 @@ def later_lines(docs: DataFrame) -> DataFrame:
     """
     rarity = word_rarity(docs)
     postings = _postings(_tokens(split_lines(docs), rarity))
-    # Most tokens belong to one line. They go before anything is stored.
-    often = postings.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
-    candidates = postings.join(often, "token").checkpoint()
-    # The earliest line with the token; ties cannot occur, as a position holds one line.
-    shared = candidates.join(candidates.groupBy("token").agg(F.min("first").alias("leader_first")), "token").checkpoint()
+    # The earliest line with the token; ties cannot occur, as a position holds one line. Most tokens belong to
+    # one line alone and go before anything is stored.
+    leaders = postings.groupBy("token").agg(
+        F.min("first").alias("leader_first"), F.count(F.lit(1)).alias("lines")
+    ).where(F.col("lines") > 1)
+    shared = postings.join(leaders, "token").checkpoint()
     heads = shared.where(F.col("first") == F.col("leader_first")).select(
         "token", F.col("size").alias("leader_size"), F.col("place").alias("leader_place"),
         F.col("line_hash").alias("earlier_hash"), F.col("first").alias("earlier_first"),
