@@ -4,8 +4,9 @@ An exact set-similarity join. A line is the set of its five-word shingles, and
 two lines are alike if their sets' Jaccard similarity is 0.8 or more. Shingles
 are put in order of rarity, a shingle being as rare as its rarest word. Alike
 lines then share one of their first few shingles (prefix filter), have sets of
-similar size (length filter), and share it early enough for the rest to make up
-the similarity (positional filter). The pairs left are verified on whole sets.
+similar size (length filter), share it early enough for the rest to make up the
+similarity (positional filter), and share most of these first shingles (count
+filter). The pairs left are verified on whole sets.
 
 Equal lines are merged before they are compared. Of the lines that share a
 shingle, each is first compared with the earliest alone; only those that are not
@@ -113,12 +114,27 @@ def _postings(lines: DataFrame) -> DataFrame:
     return classes.select(F.posexplode_outer("prefix").alias("place", "token"), "size", "line_hash", "first")
 
 
-def _may_be_alike(a: str, b: str) -> Column:
-    """Length and positional filter for two postings of one token, given as prefixes of their columns."""
-    small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
-    shared = 1 + F.least(F.col(f"{a}size") - F.col(f"{a}place"), F.col(f"{b}size") - F.col(f"{b}place")) - 1
+def _with_marks(shared: DataFrame) -> DataFrame:
+    """``shared`` postings with each line's number of them, ``held``, and a bit set in ``bits`` for each of their tokens."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("token").bitwiseAND(F.lit(63)).cast("int"))
+    marks = shared.groupBy("line_hash").agg(F.bit_or(bit).alias("bits"), F.count(F.lit(1)).alias("held"))
+    return shared.join(marks, "line_hash")
+
+
+def _may_be_alike() -> Column:
+    """Length, positional and count filter for a posting and the posting of an earlier line with the same token.
+
+    Alike lines differ in few tokens, so their prefixes share all but a few. Tokens that are shared have shared bits,
+    fewer than tokens only as far as a line's own tokens meet in a bit.
+    """
+    size, other = F.col("size"), F.col("earlier_size")
+    small, large = F.least(size, other), F.greatest(size, other)
+    shared = F.least(size - F.col("place"), other - F.col("earlier_place"))
     needed = F.ceil((small + large) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9)
-    return (small >= large * MIN_SIMILARITY - 1e-9) & (shared >= needed)
+    in_prefix = needed + 1 - F.greatest(F.ceil(size * MIN_SIMILARITY - 1e-9), F.ceil(other * MIN_SIMILARITY - 1e-9))
+    met = F.least(F.col("held") - F.bit_count("bits"), F.col("earlier_held") - F.bit_count("earlier_bits"))
+    common = F.bit_count(F.col("bits").bitwiseAND(F.col("earlier_bits")))
+    return (small >= large * MIN_SIMILARITY - 1e-9) & (shared >= needed) & (common >= in_prefix - met)
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, rarity: Column) -> DataFrame:
@@ -157,29 +173,22 @@ def later_lines(docs: DataFrame) -> DataFrame:
     leaders = postings.groupBy("token").agg(
         F.min("first").alias("leader_first"), F.count(F.lit(1)).alias("lines")
     ).where(F.col("lines") > 1)
-    shared = postings.join(leaders, "token").checkpoint()
-    heads = shared.where(F.col("first") == F.col("leader_first")).select(
-        "token", F.col("size").alias("leader_size"), F.col("place").alias("leader_place"),
-        F.col("line_hash").alias("earlier_hash"), F.col("first").alias("earlier_first"),
-    )
+    shared = _with_marks(postings.join(leaders, "token").checkpoint()).checkpoint()
+    columns = ("first", "size", "place", "held", "bits")
+    as_earlier = [F.col("line_hash").alias("earlier_hash"), *[F.col(name).alias(f"earlier_{name}") for name in columns]]
+    heads = shared.where(F.col("first") == F.col("leader_first")).select("token", *as_earlier)
     followers = shared.where(F.col("first") > F.col("leader_first"))
-    near_leader = _alike(
-        followers.join(heads, "token").where(_may_be_alike("", "leader_")).select("line_hash", "earlier_hash", "earlier_first"), docs, rarity
-    ).checkpoint()
+    pair = ["line_hash", "earlier_hash", "earlier_first"]
+    near_leader = _alike(followers.join(heads, "token").where(_may_be_alike()).select(*pair), docs, rarity).checkpoint()
     # An earlier line counts even if it is a repeat itself: edits add up from copy to copy.
-    columns = ("first", "size", "place", "line_hash")
     blocks = F.ceil(F.col("lines") / BLOCK_LINES).cast("int")
     own_block, every_block = F.pmod("line_hash", blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     rest = followers.join(near_leader, "line_hash", "left_anti").select(
-        "token", *columns, own_block.alias("block"), every_block.alias("earlier_block")
-    )
-    before = followers.select(
-        "token", *[F.col(name).alias(f"earlier_{name}") for name in columns], every_block.alias("block"), own_block.alias("earlier_block")
-    ).withColumnRenamed("earlier_line_hash", "earlier_hash")
-    among = rest.join(before, ["token", "block", "earlier_block"]).where(
-        (F.col("earlier_first") < F.col("first")) & _may_be_alike("", "earlier_")
+        "token", "line_hash", *columns, own_block.alias("block"), every_block.alias("earlier_block")
     )
-    return near_leader.union(_alike(among.select("line_hash", "earlier_hash", "earlier_first"), docs, rarity))
+    before = followers.select("token", *as_earlier, every_block.alias("block"), own_block.alias("earlier_block"))
+    among = rest.join(before, ["token", "block", "earlier_block"]).where((F.col("earlier_first") < F.col("first")) & _may_be_alike())
+    return near_leader.union(_alike(among.select(*pair), docs, rarity))
 
 
 def _place(position: Column) -> tuple[Column, Column]:
