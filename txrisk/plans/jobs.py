@@ -23,6 +23,7 @@ from txrisk.operators import (
     history,
     label_maturity,
     lateness,
+    money_trace,
     mule_chains,
     quality,
     rings,
@@ -324,6 +325,10 @@ def mule_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mule_chains.mule_chain_depth(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+def stolen_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return money_trace.stolen_money_trace(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
+
+
 # A learnt fraud model
 
 
