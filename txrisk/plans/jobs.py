@@ -30,6 +30,7 @@ from txrisk.operators import (
     scoring,
     sketches,
     summaries,
+    suspicion,
     weights,
 )
 from txrisk.plans import label_table, workspace
@@ -329,6 +330,10 @@ def stolen_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return money_trace.stolen_money_trace(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+def account_suspicion_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suspicion.account_suspicion_rank(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
+
+
 # A learnt fraud model
 
 
