@@ -27,6 +27,7 @@ from txrisk.operators import (
     mule_chains,
     quality,
     rings,
+    round_trips,
     scoring,
     sketches,
     summaries,
@@ -334,6 +335,10 @@ def account_suspicion_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suspicion.account_suspicion_rank(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+def round_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return round_trips.round_trip_flows(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
+
+
 # A learnt fraud model
 
 
