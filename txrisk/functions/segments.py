@@ -74,25 +74,25 @@ def periods_from_table(df: DataFrame) -> tuple[Period, ...]:
     )
 
 
-def _band_case(bands: tuple[Band, ...], pick) -> Column:
+def _band_case(bands: tuple[Band, ...], pick, amount: str = "amount") -> Column:
     ordered = sorted(bands, key=lambda b: b.band_no)
     last = ordered[-1]
     expr: Column | None = None
     for band in ordered[:-1]:
         if band.upper_amount is None:
             continue
-        cond = F.col("amount") < F.lit(band.upper_amount)
+        cond = F.col(amount) < F.lit(band.upper_amount)
         expr = F.when(cond, pick(band)) if expr is None else expr.when(cond, pick(band))
     return pick(last) if expr is None else expr.otherwise(pick(last))
 
 
-def amount_band(bands: tuple[Band, ...] = DEFAULT_BANDS) -> Column:
-    """Label of the first band whose upper edge is above the amount, else the last band.
+def amount_band(bands: tuple[Band, ...] = DEFAULT_BANDS, amount: str = "amount") -> Column:
+    """Label of the first band whose upper edge is above the column ``amount``, else the last band.
 
     An edge belongs to the band above it, negatives fall in the first band and
     NULL amounts in the last.
     """
-    return _band_case(bands, lambda b: F.lit(b.label))
+    return _band_case(bands, lambda b: F.lit(b.label), amount)
 
 
 def amount_band_no(bands: tuple[Band, ...] = DEFAULT_BANDS) -> Column:

@@ -28,6 +28,7 @@ from txrisk.operators import (
     quality,
     rings,
     round_trips,
+    rule_mining,
     scoring,
     sketches,
     summaries,
@@ -339,7 +340,11 @@ def round_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_trips.round_trip_flows(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
-# A learnt fraud model
+# Learnt rules and a learnt fraud model
+
+
+def fraud_rule_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_mining.fraud_rule_mining(_movements(spark, tables_dir), _bands(spark, tables_dir))
 
 
 def backtest_fraud_model(
