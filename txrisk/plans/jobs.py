@@ -8,6 +8,8 @@ return the written table.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from txrisk.operators import (
     history,
     label_maturity,
     lateness,
+    ledger_difference as difference,
     money_trace,
     mule_chains,
     quality,
@@ -340,6 +343,19 @@ def round_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_trips.round_trip_flows(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+#: When the ledger's fraud figures were first published.
+PUBLISHED_AT = datetime(2026, 4, 1, tzinfo=UTC)
+
+
+def ledger_difference(spark: SparkSession, tables_dir: str, published_at: datetime = PUBLISHED_AT) -> DataFrame:
+    """What has changed in the ledger since its figures were published. Both copies are stored and then compared."""
+    folder = workspace.new_run_dir(spark, "ledger_difference")
+    tx, updates = _movements(spark, tables_dir), _updates(spark, tables_dir)
+    for name, moment in (("published", published_at), ("current", None)):
+        workspace.write_parquet(difference.ledger_as_of(tx, updates, moment), f"{folder}/{name}")
+    return difference.ledger_difference(spark.read.parquet(f"{folder}/published"), spark.read.parquet(f"{folder}/current"))
+
+
 # Learnt rules and a learnt fraud model
 
 
