@@ -22,6 +22,7 @@ from txrisk.operators import (
     chains,
     evaluation,
     fraud_model,
+    freezing,
     history,
     label_maturity,
     lateness,
@@ -331,6 +332,10 @@ def mule_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mule_chains.mule_chain_depth(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+def freeze_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return freezing.freeze_policy(_movements(spark, tables_dir))
+
+
 def stolen_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return money_trace.stolen_money_trace(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
