@@ -29,6 +29,7 @@ from txrisk.operators import (
     ledger_difference as difference,
     money_trace,
     mule_chains,
+    mule_reports,
     quality,
     rings,
     round_trips,
@@ -348,6 +349,23 @@ def round_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_trips.round_trip_flows(_movements(spark, tables_dir), _partner_movements(spark, tables_dir))
 
 
+#: Names keep their spaces, and an empty name stays apart from a missing one.
+REPORT_FILES = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True
+}
+
+
+def mule_account_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reports as CSV files, each account's lines together and in order, and return what they hold."""
+    reports = mule_reports.mule_account_reports(
+        _movements(spark, tables_dir), _updates(spark, tables_dir), _partner_movements(spark, tables_dir)
+    )
+    folder = workspace.new_run_dir(spark, "mule_account_reports")
+    in_order = reports.repartitionByRange("account", "line_no").sortWithinPartitions("account", "line_no")
+    in_order.write.options(**REPORT_FILES).csv(folder)
+    return spark.read.options(**REPORT_FILES).schema(reports.schema).csv(folder)
+
+
 #: When the ledger's fraud figures were first published.
 PUBLISHED_AT = datetime(2026, 4, 1, tzinfo=UTC)
 
