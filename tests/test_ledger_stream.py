@@ -46,3 +46,22 @@ def test_no_alert_without_fraud(spark, tmp_path):
     ledger.drain(alerts.start_mule_alerts(ledger.movement_stream(spark, landing), result, str(tmp_path / "mules")))
     assert alerts.mule_alerts(spark, result).isEmpty()
     assert alerts.raised_mule_alerts(spark, result).isEmpty()
+
+
+def test_a_load_writes_one_file_for_each_day(spark, tmp_path):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "ledger")
+    spark.createDataFrame(made_up_movements(400), MOVEMENT_SCHEMA).repartition(6).write.parquet(landing)
+    ledger.drain(ledger.start_ledger_load(ledger.movement_stream(spark, landing), sink, str(tmp_path / "load")))
+    parts = ledger.ledger_table(spark, sink).select("quality", "loaded_day").distinct().count()
+    assert len(list((tmp_path / "ledger").glob("*/*/*.parquet"))) == parts
+
+
+def test_micro_batches_follow_the_size_of_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    spark.createDataFrame(made_up_movements(400), MOVEMENT_SCHEMA).repartition(6).write.parquet(str(landing))
+    size = max(file.stat().st_size for file in landing.glob("*.parquet"))
+    for limit, batches in ((100 * size, 1), (size, 6)):
+        stream = ledger.movement_stream(spark, str(landing), bytes_per_trigger=limit)
+        query = ledger.start_ledger_load(stream, str(tmp_path / f"ledger-{limit}"), str(tmp_path / f"load-{limit}"))
+        ledger.drain(query)
+        assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == batches

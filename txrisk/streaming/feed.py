@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.sources import feed
 from txrisk.sources.tables import FEED_SCHEMA
+from txrisk.streaming.ledger import file_stream
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+def feed_stream(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    return file_stream(spark, FEED_SCHEMA, landing, files_per_trigger, bytes_per_trigger)
 
 
 def start_feed_load(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.plans.label_table import merge_decisions
 from txrisk.sources.tables import LABEL_UPDATE_SCHEMA
+from txrisk.streaming.ledger import file_stream
 
 
-def label_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LABEL_UPDATE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+def label_stream(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    return file_stream(spark, LABEL_UPDATE_SCHEMA, landing, files_per_trigger, bytes_per_trigger)
 
 
 def start_label_merge(

@@ -38,12 +38,28 @@ LEDGER_SINK_SCHEMA = T.StructType(
 )
 
 
-def movement_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Movement files landing in ``landing``, read as a stream with the ledger schema."""
-    reader = spark.readStream.schema(MOVEMENT_SCHEMA)
+def file_stream(
+    spark: SparkSession, schema: T.StructType | str, folder: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of ``folder`` as a stream, in the order they land.
+
+    A micro-batch takes at most ``files_per_trigger`` files, or about
+    ``bytes_per_trigger`` of them: then its memory is bounded
+    however large the files, and many small files take few micro-batches.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+    return reader.parquet(folder)
+
+
+def movement_stream(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Movement files landing in ``landing``, read as a stream with the ledger schema."""
+    return file_stream(spark, MOVEMENT_SCHEMA, landing, files_per_trigger, bytes_per_trigger)
 
 
 def append_new_movements(batch: DataFrame, sink: str) -> None:
@@ -56,14 +72,16 @@ def append_new_movements(batch: DataFrame, sink: str) -> None:
         F.when(reason.isNull(), F.lit(CURATED)).otherwise(F.lit(QUARANTINED)).alias("quality"),
         loaded_day().alias("loaded_day"),
     ).distinct()
-    days = [row["loaded_day"] for row in rows.select("loaded_day").distinct().collect()]
+    days = [row["loaded_day"] for row in batch.select(loaded_day().alias("loaded_day")).distinct().collect()]
     if not days:
         return
     stored = ledger_table(spark, sink).where(F.col("loaded_day").isin(days)).select(
         F.col("loaded_day").alias("stored_day"), F.col("txn_id").alias("stored_id")
     )
     known = (F.col("loaded_day") == F.col("stored_day")) & F.col("txn_id").eqNullSafe(F.col("stored_id"))
-    rows.join(stored, known, "left_anti").write.mode("append").partitionBy("quality", "loaded_day").parquet(sink)
+    # A day's rows go together, as otherwise each task would write a small file for every day.
+    new = rows.join(stored, known, "left_anti").hint("rebalance", "quality", "loaded_day")
+    new.write.mode("append").partitionBy("quality", "loaded_day").parquet(sink)
 
 
 def start_ledger_load(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -72,7 +90,8 @@ def start_ledger_load(stream: DataFrame, sink: str, checkpoint: str, available_n
     Valid movements are ``curated``, the rest ``quarantined`` with the first
     failing rule in ``reason``; each movement lands in exactly one of the two.
     """
-    empty = stream.sparkSession.createDataFrame([], LEDGER_SINK_SCHEMA)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in LEDGER_SINK_SCHEMA]
+    empty = stream.sparkSession.range(0, 0, 1, 1).select(*columns)
     empty.write.mode("ignore").partitionBy("quality", "loaded_day").parquet(sink)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, _: append_new_movements(batch, sink)
@@ -90,12 +109,14 @@ def curated_ledger(spark: SparkSession, sink: str) -> DataFrame:
     return ledger_table(spark, sink).where(F.col("quality") == CURATED).select(*MOVEMENT_COLUMNS)
 
 
-def ledger_stream(spark: SparkSession, sink: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The de-duplicated ledger table read as a stream: input of the later stages."""
-    reader = spark.readStream.schema(LEDGER_SINK_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(sink)
+def ledger_stream(
+    spark: SparkSession, sink: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The de-duplicated ledger table read as a stream: input of the later stages.
+
+    The table has at least one file for each day in a load, so ``bytes_per_trigger`` suits it better.
+    """
+    return file_stream(spark, LEDGER_SINK_SCHEMA, sink, files_per_trigger, bytes_per_trigger)
 
 
 def drain(query: StreamingQuery) -> None:
