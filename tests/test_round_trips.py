@@ -9,6 +9,7 @@ from ledgers import ledger
 
 from txrisk.operators.round_trips import round_trip_flows
 from txrisk.plans import jobs
+from txrisk.plans.workspace import stored
 from txrisk.sources.tables import read_movements, read_table
 
 
@@ -61,6 +62,14 @@ def test_a_circle_of_fifteen_accounts(spark):
     assert round_trip_flows(ledger(spark, rows), ledger(spark, []), window=9).isEmpty()
 
 
+def test_estimated_sizes_do_not_multiply_over_rounds(spark, tmp_path):
+    rows = spark.range(10)
+    for hop in range(6):
+        rows = stored(rows.join(rows.select("id"), "id"), str(tmp_path / str(hop)))
+    assert rows.count() == 10
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**32
+
+
 def test_no_transfers(spark):
     assert round_trip_flows(ledger(spark, []), ledger(spark, [])).isEmpty()
 

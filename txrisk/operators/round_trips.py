@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.plans.workspace import new_run_dir, stored
 from txrisk.sources.tables import once
 
 WINDOW = 24
@@ -40,9 +41,9 @@ def round_trip_flows(tx: DataFrame, partner: DataFrame, window: int = WINDOW) ->
         transfers.groupBy("src", "dst", "step").agg(F.min("txn_id").alias("leg"))
         .join(receivers, "src")
         .join(transfers.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        .checkpoint()
     )
-    returns = _first_returns(legs, window)
+    run = new_run_dir(tx.sparkSession, "round_trips")
+    returns = _first_returns(stored(legs, f"{run}/legs"), window, run)
     return transfers.join(returns, ["src", "dst", "step"]).select(
         "txn_id",
         F.col("src").alias("account"),
@@ -53,8 +54,12 @@ def round_trip_flows(tx: DataFrame, partner: DataFrame, window: int = WINDOW) ->
     )
 
 
-def _first_returns(legs: DataFrame, window: int) -> DataFrame:
-    """``(src, dst, step, way)`` of legs that begin a round trip; ``way`` has the hour of return and the further legs."""
+def _first_returns(legs: DataFrame, window: int, run: str) -> DataFrame:
+    """``(src, dst, step, way)`` of legs that begin a round trip; ``way`` has the hour of return and the further legs.
+
+    Each round's results are stored in the folder ``run``.
+    """
+    spark, hops = legs.sparkSession, 1
     period = F.floor(F.col("step") / window)
     onward = legs.select(F.col("src").alias("account"), F.col("dst").alias("to"), F.col("step").alias("next"), "leg", period.alias("period"))
     searches = legs.where(F.col("last_receipt") > F.col("step")).select(
@@ -62,8 +67,10 @@ def _first_returns(legs: DataFrame, window: int) -> DataFrame:
         F.col("dst").alias("account"), F.col("step").alias("at"), F.array().cast("array<bigint>").alias("legs"),
     )
     place = ["start", "account", "at"]
+    searches = stored(searches, f"{run}/reached/1")
     seen, ends = searches.select(*place), None
     while not searches.isEmpty():
+        hops += 1
         # The next hours lie in one or two periods, so that the join has keys for the time as well.
         periods = F.explode(F.sequence(F.floor((F.col("at") + 1) / window), F.floor((F.col("at") + window) / window)))
         reached = (
@@ -72,18 +79,19 @@ def _first_returns(legs: DataFrame, window: int) -> DataFrame:
             .groupBy("start", "home", "last_receipt", F.col("to").alias("account"), F.col("next").alias("at"))
             .agg(F.min(F.concat("legs", F.array("leg"))).alias("legs"))
             .join(seen, place, "left_anti")
-            .checkpoint()
         )
+        reached = stored(reached, f"{run}/reached/{hops}")
         back = reached.where(F.col("account") == F.col("home")).select("start", F.struct("at", F.size("legs").alias("further"), "legs").alias("way"))
-        ends = (back if ends is None else ends.union(back)).groupBy("start").agg(F.min("way").alias("way")).checkpoint()
-        seen = seen.union(reached.select(*place)).checkpoint()
+        ends = (back if ends is None else ends.union(back)).groupBy("start").agg(F.min("way").alias("way"))
+        ends = stored(ends, f"{run}/ends/{hops}")
+        seen = spark.read.schema(seen.schema).parquet(f"{run}/reached/*")
         searches = (
             reached.where((F.col("account") != F.col("home")) & (F.col("at") < F.col("last_receipt")))
             .join(ends, "start", "left")
             .where(F.col("way").isNull() | (F.col("at") < F.col("way.at")))
             .drop("way")
-            .checkpoint()
         )
+        searches = stored(searches, f"{run}/searches/{hops}")
     if ends is None:
         return legs.select("src", "dst", "step", F.struct(F.col("step").alias("at"), F.array("leg").alias("legs")).alias("way")).limit(0)
     return legs.join(ends, F.col("leg") == F.col("start")).select("src", "dst", "step", "way")
