@@ -259,6 +259,18 @@ def test_pages_without_article_among_others(spark):
     assert {r["page_id"]: r["text"] for r in got} == {i: str(i) for i in range(8)}
 
 
+def test_pages_with_article_are_compared_too(spark):
+    """A teaser that all pages carry goes, though markup calls it an article; copies of a text stay."""
+    teaser = "<article><h2>Our shop</h2><p>Buy now</article>"
+    pages = [(i, f"http://a/{i}", f"{teaser}<article><p>Story {i}<p>The end</article>") for i in range(5)]
+    pages += [(i, f"http://b/{i}", "<nav>Menu</nav><article>Copy</article>") for i in range(5, 9)]
+    pages += [(9, "http://b/9", "<div>Menu</div><p>Plain</p>")]
+    got = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    got = {r["page_id"]: r["text"] for r in got}
+    assert {i: got[i] for i in range(1, 4)} == {i: f"Story {i} The end" for i in range(1, 4)}
+    assert {i: got[i] for i in range(5, 10)} == {5: "Copy", 6: "Copy", 7: "Copy", 8: "Copy", 9: "Plain"}
+
+
 def test_page_texts_do_not_depend_on_the_number_of_tasks(spark):
     pages = [(i, f"http://a/{i:02}", f"<div>Opening hours</div><p>Story {i}</p><div>Imprint</div>") for i in range(12)]
     frame = spark.createDataFrame([*pages, (20, "http://b/", "<p>Opening hours")], "page_id long, url string, html string")
