@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from txrisk.operators.quality import valid_movements
 from txrisk.sources.tables import MOVEMENT_SCHEMA
-from txrisk.streaming import alerts, ledger
+from txrisk.streaming import aggregates, alerts, ledger
 
 
 def made_up_movements(count):
@@ -65,3 +65,17 @@ def test_micro_batches_follow_the_size_of_files(spark, tmp_path):
         query = ledger.start_ledger_load(stream, str(tmp_path / f"ledger-{limit}"), str(tmp_path / f"load-{limit}"))
         ledger.drain(query)
         assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == batches
+
+
+def test_tier_counts_keep_their_state_in_few_partitions(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "tiers"
+    spark.createDataFrame(made_up_movements(50), MOVEMENT_SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        stream = ledger.movement_stream(spark, landing)
+        ledger.drain(aggregates.start_tier_counts(stream, str(tmp_path / "result"), str(checkpoint)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((checkpoint / "state" / "0").glob("[0-9]*"))) == aggregates.MEASURE_PARTITIONS

@@ -11,7 +11,8 @@ which the read removes, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,27 @@ from txrisk.functions.scoring import DEFAULT_CARD, Scorecard, risk_score, risk_t
 from txrisk.sources.tables import TOTAL
 
 
+#: Partitions of the state of running measures, which is one row for each hour or tier.
+MEASURE_PARTITIONS = 4
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams started within keep their state in ``count`` partitions.
+
+    Spark takes the session's shuffle partitions for that when a stream starts for
+    the first time, and keeps to them after restarts. Each costs every micro-batch
+    a task and files, even without rows.
+    """
+    option = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(option)
+    spark.conf.set(option, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def append_batches(path: str, *partition_by: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer appending each micro-batch's rows with its id."""
 
@@ -43,7 +65,8 @@ def _start(agg: DataFrame, result: str, checkpoint: str, available_now: bool) ->
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(append_batches(result))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(agg.sparkSession, MEASURE_PARTITIONS):
+        return writer.start()
 
 
 def start_fraud_by_hour(stream: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
