@@ -79,3 +79,12 @@ def test_tier_counts_keep_their_state_in_few_partitions(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(list((checkpoint / "state" / "0").glob("[0-9]*"))) == aggregates.MEASURE_PARTITIONS
+
+
+def test_mule_alerts_keep_accounts_in_the_partitions_asked_for(spark, tmp_path):
+    landing, result, checkpoint = str(tmp_path / "landing"), str(tmp_path / "alerts"), tmp_path / "mules"
+    spark.createDataFrame(made_up_movements(100), MOVEMENT_SCHEMA).write.parquet(landing)
+    stream = ledger.movement_stream(spark, landing)
+    ledger.drain(alerts.start_mule_alerts(stream, result, str(checkpoint), partitions=3))
+    assert alerts.mule_alerts(spark, result).count() == 7
+    assert len(list((checkpoint / "state" / "0").glob("[0-9]*"))) == 3

@@ -29,7 +29,7 @@ MEASURE_PARTITIONS = 4
 
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Streams started within keep their state in ``count`` partitions.
+    """Streams started within keep their state in at most ``count`` partitions.
 
     Spark takes the session's shuffle partitions for that when a stream starts for
     the first time, and keeps to them after restarts. Each costs every micro-batch
@@ -37,7 +37,7 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """
     option = "spark.sql.shuffle.partitions"
     before = spark.conf.get(option)
-    spark.conf.set(option, count)
+    spark.conf.set(option, min(count, int(before)))
     try:
         yield
     finally:

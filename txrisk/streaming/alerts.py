@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txrisk.functions.scoring import DEFAULT_CARD, Scorecard, recommended_action, risk_score, risk_tier
-from txrisk.streaming.aggregates import append_batches, latest_rows
+from txrisk.streaming.aggregates import append_batches, latest_rows, state_partitions
 
 ALERT_COLUMNS = (
     "txn_id", "risk_score", "risk_tier", "recommended_action", "nameOrig", "nameDest", "amount", "loaded_at",
@@ -78,7 +78,8 @@ def _mule_state_fn(min_receipts: int):
             receipts, earliest, alerted = 0, [], False
         for chunk in chunks:
             receipts += len(chunk)
-            head = chunk.nsmallest(min_receipts, ["loaded_at", "txn_id"])[["loaded_at", "txn_id"]]
+            # Most accounts have few receipts, and sorting them below is much faster.
+            head = chunk if len(chunk) <= min_receipts else chunk.nsmallest(min_receipts, ["loaded_at", "txn_id"])
             earliest = sorted(earliest + list(zip(head["loaded_at"], head["txn_id"])))[:min_receipts]
         first_alert = False
         if receipts >= min_receipts and not alerted:
@@ -102,13 +103,19 @@ def _mule_state_fn(min_receipts: int):
 
 
 def start_mule_alerts(
-    stream: DataFrame, result: str, checkpoint: str, min_receipts: int = 2, available_now: bool = True
+    stream: DataFrame,
+    result: str,
+    checkpoint: str,
+    min_receipts: int = 2,
+    available_now: bool = True,
+    partitions: int = 24,
 ) -> StreamingQuery:
     """Alert once per receiver when its confirmed fraud receipts reach ``min_receipts``.
 
     The receipt that brings the count to the threshold is the
     ``min_receipts``-th in (loaded_at, txn_id) order. The alert is written once,
-    apart from the running totals that later receipts bring.
+    apart from the running totals that later receipts bring. The accounts are
+    kept in at most ``partitions`` partitions, a number that is fixed by the first start.
     """
     if min_receipts < 1:
         raise ValueError("min_receipts must be at least 1")
@@ -121,7 +128,8 @@ def start_mule_alerts(
     writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(append_batches(result, "first_alert"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def raised_mule_alerts(spark: SparkSession, result: str) -> DataFrame:
