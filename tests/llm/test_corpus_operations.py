@@ -176,6 +176,23 @@ def test_repeated_lines_match_all_pairs(spark, monkeypatch, block_lines):
     assert again.columns == cleaned.columns and again.count() == len(texts)
 
 
+def test_few_copies_with_different_edits_are_compared_whole(spark, monkeypatch):
+    compared, alike = [], line_dedup._alike
+    monkeypatch.setattr(line_dedup, "_alike", lambda pairs, *more: compared.append(pairs.distinct().count()) or alike(pairs, *more))
+    texts = []
+    for k in range(60):
+        words = [f"rare{n}" for n in range(30)] + prose(8, 60).split()
+        # Two words changed in each copy: any two copies share more than half of their shingles, but too few.
+        for place in (32 + k % 25, 60 + k * 7 % 27):
+            words[place] = WORDS[WORDS.index(words[place]) - 1 - k // 25]
+        texts.append((k, " ".join(words)))
+    found = {row["doc_id"] for row in line_dedup.repeated_lines(spark.createDataFrame(texts, DOCS)).collect()}
+    sets = [{tuple(text.split()[n: n + 5]) for n in range(86)} for _, text in texts]
+    near = [(a, b) for a in range(60) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert found == {a for a, _ in near}
+    assert sum(compared) < len(near) + 300  # of 1,770 pairs
+
+
 def test_simhash_groups_match_all_pairs(spark):
     assert all(any(set(t) <= set(four) for t in simhash.byte_triples()) for four in combinations(range(8), 4))
     texts = [(i, prose(i, 80)) for i in range(60)]
