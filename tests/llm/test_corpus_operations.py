@@ -193,6 +193,15 @@ def test_few_copies_with_different_edits_are_compared_whole(spark, monkeypatch):
     assert sum(compared) < len(near) + 300  # of 1,770 pairs
 
 
+def test_whole_sets_are_read_once_to_verify_pairs_of_lines(spark, tmp_path):
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4, 5, 6]), (3, [1, 2, 3, 7, 8])]
+    spark.createDataFrame(rows, "line_hash long, tokens array<long>").write.parquet(str(tmp_path / "sets"))
+    pairs = spark.createDataFrame([(2, 1, 10), (2, 1, 10), (3, 1, 10), (3, 2, 20)], "line_hash long, earlier_hash long, earlier_first long")
+    found = line_dedup._alike(pairs, spark.read.parquet(str(tmp_path / "sets")))
+    assert [tuple(row) for row in found.collect()] == [(2, 10)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_simhash_groups_match_all_pairs(spark):
     assert all(any(set(t) <= set(four) for t in simhash.byte_triples()) for four in combinations(range(8), 4))
     texts = [(i, prose(i, 80)) for i in range(60)]
