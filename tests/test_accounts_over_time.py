@@ -32,6 +32,34 @@ def test_history_with_one_account_in_a_third_of_all_rows(spark):
         assert got[txn_id] == want
 
 
+def test_history_of_rows_without_sender_receiver_or_hour(spark):
+    rows = [
+        (1, 5, "PAYMENT", Decimal(1), None, "C1", 0), (2, 9, "PAYMENT", Decimal(2), None, "C1", 0), (3, None, "PAYMENT", Decimal(4), None, "C1", 0),
+        (4, 40, "PAYMENT", None, None, None, 0), (5, 41, "PAYMENT", Decimal(8), None, None, 0), (6, 41, "PAYMENT", Decimal(8), "C1", "C1", 0),
+    ]
+    assert {r["txn_id"]: tuple(r)[1:] for r in movement_history(ledger(spark, rows * 3)).collect()} == {
+        1: (0, 0, 0, None, 0, True), 2: (1, 1, 1, 4, 1, False), 3: (0, 0, 0, None, 0, None),
+        4: (2, 3, 0, 31, 0, None), 5: (3, 3, 1, 1, 0, None), 6: (0, 0, 0, None, 2, True),
+    }
+    assert movement_history(ledger(spark, rows).limit(0)).collect() == []
+
+
+def shuffled_columns(node):
+    """Names of the columns that each shuffle of a physical plan carries."""
+    inner = [node.children().apply(i) for i in range(node.children().size())]
+    own = [[node.output().apply(i).name() for i in range(node.output().size())]] if node.nodeName() == "Exchange" else []
+    return own + [columns for child in inner for columns in shuffled_columns(child)]
+
+
+def test_history_shuffles_keys_once_and_never_the_looked_up_sender_totals(spark):
+    rows = [(1, 5, "PAYMENT", Decimal(1), "C1", "C2", 0)]
+    shuffles = shuffled_columns(movement_history(ledger(spark, rows))._jdf.queryExecution().executedPlan().initialPlan())
+    assert any("txn_id" in columns for columns in shuffles)
+    for columns in shuffles:
+        assert not {"txn_id", "sent_amount_before"} <= set(columns)
+        assert not any({old, new} <= set(columns) for old, new in (("nameOrig", "sender"), ("nameDest", "receiver"), ("nameOrig", "from")))
+
+
 def longest_chains(rows, window):
     """Rings and their longest chains by following every movement in order of time."""
     ring = {name: name for r in rows for name in r[4:6]}

movement_history: shuffle only keys and hours that a movement's history needs

Symptom: movement_history wrote 714 MB of shuffle for a ledger of 2.2 million movements (0.08 GB), and every further join made the movements wider.
Evidence: The windows' shuffles carried each account and hour twice, under an old and a new name; hours without any past were shuffled to the joins only to yield zeros; and the sender's four totals, looked up first, went through the shuffles of both later joins.
Fix: Keys are renamed while grouping, only hours with a past are looked up, and the sender's totals are looked up last. Join keys stay the same, so busy accounts are spread over tasks by hour as before.
Effect: at 1 GB of input CPU 1000 -> 1179 s, shuffle 8.05 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4236 -> 3167 s, shuffle 49.84 -> 34.62 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 945 -> 793 s, shuffle 7.69 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,9 +6,12 @@ most one for each hour of the ledger, however many movements it makes. The
 movements then find their hour's totals by account and hour, so that even an
 account with a third of all movements is spread over many tasks.
 
+Only hours with a past are looked up: a movement that finds none has none. The
+sender's totals are the widest and come last, so that no later join shuffles them.
+
 All parts start from the same de-duplicated rows. Their steps are compared as
 they are, NULLs included, so no part filters the ledger in a way of its own and
-Spark reads and shuffles it once for all of them.
+Spark can share the de-duplicated rows between them.
 """
 
 from __future__ import annotations
@@ -30,41 +33,45 @@ def movement_history(tx: DataFrame) -> DataFrame:
     rows = once(tx, "step", "nameOrig", "nameDest", "amount")
     # Rows without a step form an hour of their own that comes first and counts nothing.
     of_hour = [F.count("step").alias("movements"), F.sum(F.when(F.col("step").isNotNull(), F.col("amount"))).alias("amount")]
-    sender = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_first("step"))
-    sent = rows.groupBy("nameOrig", "step").agg(*of_hour).select(
-        F.col("nameOrig").alias("sender"),
-        F.col("step").alias("sender_step"),
+    # Keys are renamed while grouping: renamed later, the windows' shuffles would carry them twice.
+    sender = Window.partitionBy("sender").orderBy(F.asc_nulls_first("sender_step"))
+    sent = rows.groupBy(F.col("nameOrig").alias("sender"), F.col("step").alias("sender_step")).agg(*of_hour).select(
+        "sender",
+        "sender_step",
         F.sum("movements").over(_before(sender)).alias("sent_before"),
         F.sum("amount").over(_before(sender)).cast(TOTAL).alias("sent_amount_before"),
         F.sum("movements").over(sender.rangeBetween(-DAY, -1)).alias("sent_last_24h"),
-        (F.col("step") - F.max("step").over(_before(sender))).alias("hours_since_sent"),
+        (F.col("sender_step") - F.max("sender_step").over(_before(sender))).alias("hours_since_sent"),
     )
-    receiver = Window.partitionBy("nameDest").orderBy(F.asc_nulls_first("step"))
-    received = rows.groupBy("nameDest", "step").agg(of_hour[0]).select(
-        F.col("nameDest").alias("receiver"),
-        F.col("step").alias("receiver_step"),
+    receiver = Window.partitionBy("receiver").orderBy(F.asc_nulls_first("receiver_step"))
+    received = rows.groupBy(F.col("nameDest").alias("receiver"), F.col("step").alias("receiver_step")).agg(of_hour[0]).select(
+        "receiver",
+        "receiver_step",
         F.sum("movements").over(_before(receiver)).alias("received_before"),
     )
-    pair = Window.partitionBy("nameOrig", "nameDest")
-    contacts = rows.groupBy("nameOrig", "nameDest", "step").agg(of_hour[0]).select(
-        F.col("nameOrig").alias("from"),
-        F.col("nameDest").alias("to"),
-        F.col("step").alias("contact_step"),
-        (F.col("step") == F.min("step").over(pair)).alias("first_contact"),
-    )
+    contacts = rows.select(F.col("nameOrig").alias("from"), F.col("nameDest").alias("to"), F.col("step").alias("contact_step")).distinct()
+    first_step = F.min("contact_step").over(Window.partitionBy("from", "to"))
+    repeated = contacts.withColumn("first_step", first_step).where(F.col("contact_step") > F.col("first_step")).drop("first_step")
     known = F.col("step").isNotNull()
     return (
-        rows.join(sent, _same(nameOrig="sender", step="sender_step"), "left")
-        .join(received, _same(nameDest="receiver", step="receiver_step"), "left")
-        .join(contacts, _same(nameOrig="from", nameDest="to", step="contact_step"), "left")
+        rows.join(repeated, _same(nameOrig="from", nameDest="to", step="contact_step"), "left")
+        .join(received.where(F.col("received_before") > 0), _same(nameDest="receiver", step="receiver_step"), "left")
+        .select(
+            "txn_id",
+            "step",
+            "nameOrig",
+            _or_zero(known & F.col("nameDest").isNotNull(), "received_before"),
+            F.when(known & F.col("nameDest").isNotNull(), F.col("contact_step").isNull()).alias("first_contact"),
+        )
+        .join(sent.where(F.col("sent_before") > 0), _same(nameOrig="sender", step="sender_step"), "left")
         .select(
             "txn_id",
             _or_zero(known, "sent_before"),
             _or_zero(known, "sent_amount_before").cast(TOTAL).alias("sent_amount_before"),
             _or_zero(known, "sent_last_24h"),
             "hours_since_sent",
-            _or_zero(known & F.col("nameDest").isNotNull(), "received_before"),
-            F.when(F.col("nameDest").isNotNull(), F.col("first_contact")).alias("first_contact"),
+            "received_before",
+            "first_contact",
         )
     )
 
